@@ -8,10 +8,13 @@ unless other parameters are passed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from visitlake.params import MONITORING_RUN, RunParams
-from visitlake.plans import charges, diagnoses, export, procedures
+from visitlake.params import DATA_SPAN, MONITORING_RUN, RunParams
+from visitlake.plans import approx, charges, diagnoses, export, models, patients, procedures, quality, utilization
+from visitlake.sources.state import shared_folder
 from visitlake.sources.tables import Sources
 
 
@@ -77,3 +80,168 @@ def scheme_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_labels(spark: SparkSession, root: str) -> DataFrame:
     return export.provider_labels(Sources(spark, root))
+
+
+# Data quality -----------------------------------------------------------------
+
+def source_validation(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Rule failure counts per table; failing rows go to ``quarantine_dir``
+    (default: a fresh folder under the shared checkpoint folder)."""
+    t = Sources(spark, root)
+    flags = quality.validation_flags(t)
+    quality.write_quarantine(flags, quarantine_dir or shared_folder(spark, "quarantine", "validation", fresh=True))
+    return quality.validation_counts(flags)
+
+
+def orphan_child_rows(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    t = Sources(spark, root)
+    quality.write_orphans(t, quarantine_dir or shared_folder(spark, "quarantine", "orphans", fresh=True))
+    return quality.orphan_child_rows(t)
+
+
+def out_of_window_children(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
+    return quality.out_of_window_children(Sources(spark, root), params)
+
+
+def card_number_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.card_number_quality(Sources(spark, root))
+
+
+def late_posted_charges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_posted_charges(Sources(spark, root))
+
+
+def duplicate_charge_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_charge_lines(Sources(spark, root))
+
+
+def charge_price_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.charge_price_mismatch(Sources(spark, root))
+
+
+def negative_cost_visits(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_cost_visits(Sources(spark, root))
+
+
+# Service and utilization statistics ------------------------------------------
+
+def daily_service_counts(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.daily_service_counts(Sources(spark, root))
+
+
+def monthly_principal_diagnosis_top10(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.monthly_principal_diagnosis_top10(Sources(spark, root))
+
+
+def diagnosis_code_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.diagnosis_code_frequency(Sources(spark, root))
+
+
+def drug_utilization_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.drug_utilization_monthly(Sources(spark, root))
+
+
+def top_drugs_by_value(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.top_drugs_by_value(Sources(spark, root))
+
+
+def provider_workload(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.provider_workload(Sources(spark, root))
+
+
+def scheme_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.scheme_mix_monthly(Sources(spark, root))
+
+
+def revenue_by_scheme(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.revenue_by_scheme(Sources(spark, root))
+
+
+def dental_treatment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.dental_treatment_summary(Sources(spark, root))
+
+
+def procedure_code_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.procedure_code_source_mix(Sources(spark, root))
+
+
+def polypharmacy_visits(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.polypharmacy_visits(Sources(spark, root))
+
+
+def drug_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.drug_pair_cooccurrence(Sources(spark, root))
+
+
+def diagnosis_drug_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.diagnosis_drug_pairs(Sources(spark, root))
+
+
+def patient_cost_top100(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
+    return utilization.patient_cost_top100(Sources(spark, root), params.start, params.end)
+
+
+def icd10_chapter_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return utilization.icd10_chapter_monthly(Sources(spark, root))
+
+
+# Patients ---------------------------------------------------------------------
+
+def diabetes_registry(spark: SparkSession, root: str) -> DataFrame:
+    return patients.diabetes_registry(Sources(spark, root))
+
+
+def chronic_followup_gaps(spark: SparkSession, root: str, as_of: dt.date = DATA_SPAN[1]) -> DataFrame:
+    return patients.chronic_followup_gaps(Sources(spark, root), as_of)
+
+
+def revisit_within_7_days(spark: SparkSession, root: str) -> DataFrame:
+    return patients.revisit_within_7_days(Sources(spark, root))
+
+
+def patient_visit_history(spark: SparkSession, root: str) -> DataFrame:
+    return patients.patient_visit_history(Sources(spark, root))
+
+
+def patient_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return patients.patient_episodes(Sources(spark, root))
+
+
+def patient_scheme_history(spark: SparkSession, root: str) -> DataFrame:
+    return patients.patient_scheme_history(Sources(spark, root))
+
+
+def person_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return patients.person_duplicate_clusters(Sources(spark, root))
+
+
+# Approximate statistics and sampling -------------------------------------------
+
+def visit_cost_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.visit_cost_percentiles(Sources(spark, root))
+
+
+def distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.distinct_patients_approx(Sources(spark, root))
+
+
+def heavy_hitter_items_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitter_items_approx(Sources(spark, root))
+
+
+def audit_sample(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
+    return approx.audit_sample(export.visit_header(Sources(spark, root), params))
+
+
+# Learned jobs -------------------------------------------------------------------
+
+def complaint_chapter_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return models.complaint_chapter_classifier(Sources(spark, root))
+
+
+def daily_visit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_visit_forecast(Sources(spark, root), dt.date(2025, 10, 1), dt.date(2025, 10, 31))
+
+
+def charge_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.charge_anomaly_scores(Sources(spark, root))
