@@ -13,9 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.params import DATA_SPAN, MONITORING_RUN, RunParams
-from visitlake.plans import approx, charges, diagnoses, export, models, patients, procedures, quality, utilization
+from visitlake.plans import (
+    approx, charges, delivery, diagnoses, export, models, patients, procedures, quality, utilization,
+)
 from visitlake.sources.state import shared_folder
 from visitlake.sources.tables import Sources
+from visitlake.sources.versioned import VersionedTable
 
 
 def diagnosis_rollup(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
@@ -245,3 +248,46 @@ def daily_visit_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def charge_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.charge_anomaly_scores(Sources(spark, root))
+
+
+# Deliveries -------------------------------------------------------------------
+
+def export_to_text_files(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the export as text by facility under ``out_dir`` (default: a fresh
+    folder under the shared checkpoint folder) and return it as read back."""
+    out = out_dir or shared_folder(spark, "deliveries", fresh=True)
+    return delivery.export_to_text_files(export.visit_export(Sources(spark, root), params), out)
+
+
+def export_monthly_backfill(spark: SparkSession, root: str, out_dir: str | None = None,
+                            params: RunParams = MONITORING_RUN) -> DataFrame:
+    """The export for every month of the data span, one folder per month. Pass
+    the same ``out_dir`` again to resume a stopped run."""
+    span = params.with_window(*DATA_SPAN)
+    out = out_dir or shared_folder(spark, "backfill", fresh=True)
+    return delivery.monthly_backfill(Sources(spark, root), span, out)
+
+
+def review_by_service(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
+    return delivery.review_by_service(export.visit_export(Sources(spark, root), params))
+
+
+def export_column_profile(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
+    return delivery.export_column_profile(export.visit_export(Sources(spark, root), params))
+
+
+def consolidate_exports(spark: SparkSession, delivery_dirs: list[str]) -> DataFrame:
+    """Gather delivery folders into one typed table, latest row per visit."""
+    return delivery.consolidate(spark, delivery_dirs)
+
+
+def export_upsert(spark: SparkSession, table_dir: str, delivery_dir: str) -> DataFrame:
+    """Merge one delivery folder into the consolidated table at ``table_dir``."""
+    new = delivery.restore_types(delivery.read_delivery(spark, delivery_dir))
+    return delivery.upsert(VersionedTable(spark, table_dir), new)
+
+
+def export_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """Visits added, removed or changed between two delivery folders."""
+    return delivery.export_diff(delivery.read_delivery(spark, old_dir), delivery.read_delivery(spark, new_dir))
