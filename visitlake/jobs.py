@@ -19,6 +19,9 @@ from visitlake.plans import (
 from visitlake.sources.state import shared_folder
 from visitlake.sources.tables import Sources
 from visitlake.sources.versioned import VersionedTable
+from visitlake.streaming import charges as stream_charges
+from visitlake.streaming import diagnoses as stream_diagnoses
+from visitlake.streaming import export as stream_export
 
 
 def diagnosis_rollup(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
@@ -291,3 +294,22 @@ def export_upsert(spark: SparkSession, table_dir: str, delivery_dir: str) -> Dat
 def export_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
     """Visits added, removed or changed between two delivery folders."""
     return delivery.export_diff(delivery.read_delivery(spark, old_dir), delivery.read_delivery(spark, new_dir))
+
+
+# Streams ----------------------------------------------------------------------
+
+def charges_stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    return stream_charges.charges_stream_daily_totals(spark, root, state_dir)
+
+
+def late_charge_monitor_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    return stream_charges.late_charge_monitor_stream(spark, root, state_dir)
+
+
+def diagnosis_stream_first_dm(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    return stream_diagnoses.diagnosis_stream_first_dm(spark, root, state_dir)
+
+
+def visit_export_stream(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN,
+                        state_dir: str | None = None) -> DataFrame:
+    return stream_export.visit_export_stream(spark, root, params, state_dir)
