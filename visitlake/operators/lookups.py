@@ -29,7 +29,7 @@ def provider_dimension(t: Sources) -> DataFrame:
         F.col("provider_type_code"),
         is_physician_type("provider_type_code").alias("is_physician"),
     )
-    return t.lookup("provider_dimension", dim)
+    return t.lookup("providers", dim)
 
 
 def login_dimension(t: Sources) -> DataFrame:
@@ -55,7 +55,7 @@ def login_dimension(t: Sources) -> DataFrame:
             bracket_label("provider_type_code", "provider_type_name").alias("login_type_label"),
         )
     )
-    return t.lookup("login_dimension", dim)
+    return t.lookup("providers", dim)
 
 
 def first_person_per_patient(persons: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def drug_catalogue(t: Sources) -> DataFrame:
         F.col("name").alias("drug_name"),
         "unitcost", "unitprice",
     )
-    return t.lookup("drug_catalogue", dim)
+    return t.lookup("drugs", dim)
 
 
 def priced_lines(charges: DataFrame, t: Sources, with_login: bool = True) -> DataFrame:

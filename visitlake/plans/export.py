@@ -45,7 +45,7 @@ def scheme_catalogue(t: Sources) -> DataFrame:
         F.col("name").alias("scheme_name"),
         F.col("pttype_std_code").alias("instype"),
     )
-    return t.lookup("scheme_catalogue", dim)
+    return t.lookup("schemes", dim)
 
 
 def visits_with_person(visits: DataFrame, t: Sources, how: str = "inner") -> DataFrame:

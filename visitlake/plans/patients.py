@@ -19,7 +19,9 @@ from visitlake.operators.sequences import running_count, with_neighbours
 from visitlake.sources.state import checkpoint_root
 from visitlake.sources.tables import Sources
 
-VISIT_ORDER = [F.col("vstdate").asc(), F.col("vsttime").asc_nulls_first(), F.col("vn").asc()]
+def visit_order() -> list[F.Column]:
+    """A patient's visits in order: day, then time (NULL first), then vn."""
+    return [F.col("vstdate").asc(), F.col("vsttime").asc_nulls_first(), F.col("vn").asc()]
 
 
 def _patient_visits(t: Sources) -> DataFrame:
@@ -70,7 +72,7 @@ def chronic_followup_gaps(t: Sources, as_of: dt.date) -> DataFrame:
 
 def revisit_within_7_days(t: Sources) -> DataFrame:
     """Visits followed by the same patient's next visit within seven days."""
-    s = with_neighbours(_patient_visits(t), "hn", "vstdate", VISIT_ORDER, ["vn", "vstdate"])
+    s = with_neighbours(_patient_visits(t), "hn", "vstdate", visit_order(), ["vn", "vstdate"])
     days = F.datediff("next_vstdate", "vstdate")
     return s.where(F.col("has_next") & (days <= 7)).select(
         "vn", "hn", F.col("next_vn"), days.cast("int").alias("days_between"))
@@ -91,9 +93,9 @@ def patient_visit_history(t: Sources) -> DataFrame:
 def patient_episodes(t: Sources, gap_days: int = 30) -> DataFrame:
     """Each patient's visits grouped into episodes split by gaps of more than
     ``gap_days`` days."""
-    s = with_neighbours(_patient_visits(t), "hn", "vstdate", VISIT_ORDER, ["vstdate"])
+    s = with_neighbours(_patient_visits(t), "hn", "vstdate", visit_order(), ["vstdate"])
     starts = s.withColumn("_starts", ~F.col("has_prev") | (F.datediff("vstdate", "prev_vstdate") > gap_days))
-    numbered = running_count(starts, "hn", "vstdate", VISIT_ORDER, "_starts", "episode_no")
+    numbered = running_count(starts, "hn", "vstdate", visit_order(), "_starts", "episode_no")
     per = numbered.groupBy(F.col("hn").alias("_hn"), F.col("episode_no").alias("_ep")).agg(
         F.min("vstdate").alias("episode_start"), F.count(F.lit(1)).cast("long").alias("episode_visits"))
     j = numbered.join(per, (F.col("hn") == F.col("_hn")) & (F.col("episode_no") == F.col("_ep")), "inner")
@@ -103,9 +105,9 @@ def patient_episodes(t: Sources, gap_days: int = 30) -> DataFrame:
 def patient_scheme_history(t: Sources) -> DataFrame:
     """Per patient, runs of consecutive visits with the same insurance code (NULL
     equal to NULL)."""
-    s = with_neighbours(_patient_visits(t), "hn", "vstdate", VISIT_ORDER, ["pttype"])
+    s = with_neighbours(_patient_visits(t), "hn", "vstdate", visit_order(), ["pttype"])
     starts = s.withColumn("_starts", ~F.col("has_prev") | ~F.col("pttype").eqNullSafe(F.col("prev_pttype")))
-    numbered = running_count(starts, "hn", "vstdate", VISIT_ORDER, "_starts", "run_no")
+    numbered = running_count(starts, "hn", "vstdate", visit_order(), "_starts", "run_no")
     return numbered.groupBy("hn", "run_no").agg(
         F.first("pttype", ignorenulls=True).alias("pttype"),
         F.min("vstdate").alias("valid_from"),

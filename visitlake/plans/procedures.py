@@ -30,7 +30,7 @@ def dental_catalogue(t: Sources) -> DataFrame:
         F.col("icd9cm").alias("dental_icd9cm"),
         F.col("treatment"),
     )
-    return t.lookup("dental_catalogue", dim)
+    return t.lookup("dental_codes", dim)
 
 
 def operation_catalogue(t: Sources) -> DataFrame:
@@ -39,7 +39,7 @@ def operation_catalogue(t: Sources) -> DataFrame:
         F.col("icd9cm").alias("op_icd9cm"),
         F.col("icd10tm").alias("op_icd10tm"),
     )
-    return t.lookup("operation_catalogue", dim)
+    return t.lookup("operation_codes", dim)
 
 
 def area_catalogue(t: Sources) -> DataFrame:
@@ -47,7 +47,7 @@ def area_catalogue(t: Sources) -> DataFrame:
         F.col("er_oper_code_area_id").alias("area_id"),
         F.col("icd10tm_operation_code").alias("area_code"),
     )
-    return t.lookup("area_catalogue", dim)
+    return t.lookup("operation_areas", dim)
 
 
 def coded_dental(events: DataFrame, t: Sources) -> DataFrame:

@@ -53,7 +53,7 @@ def validation_flags(t: Sources) -> dict[str, tuple[DataFrame, list[str]]]:
     visit_rules = ["vn_repeated", "seq_missing", "complaint_missing", "scheme_unknown", "patient_unknown"]
 
     visits = known_keys(t.visits, "vn", "_visit")
-    providers = t.lookup("provider_codes", t.providers.select(F.col("code").alias("_prov_key")).distinct()) \
+    providers = t.lookup("providers", t.providers.select(F.col("code").alias("_prov_key")).distinct()) \
         .withColumn("_prov", F.lit(True))
     d = t.diagnoses
     df = (

@@ -20,7 +20,8 @@ from visitlake.plans.export import scheme_catalogue
 from visitlake.plans.procedures import coded_dental, coded_general
 from visitlake.sources.tables import Sources
 
-ZERO = F.lit(0).cast(AMOUNT)
+def _zero() -> F.Column:
+    return F.lit(0).cast(AMOUNT)
 
 
 def _visit_keys(t: Sources, *cols: str) -> DataFrame:
@@ -60,7 +61,7 @@ def daily_service_counts(t: Sources) -> DataFrame:
         F.count_distinct("hn").cast("long").alias("patients"),
         F.count("_has_diag").cast("long").alias("with_diagnosis"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("charge_lines"),
-        F.coalesce(F.sum("_billed"), ZERO).cast(AMOUNT).alias("billed"),
+        F.coalesce(F.sum("_billed"), _zero()).cast(AMOUNT).alias("billed"),
     )
 
 
@@ -155,8 +156,8 @@ def revenue_by_scheme(t: Sources) -> DataFrame:
     v = t.visits.select("vn", "vstdate", "pttype").join(per_vn, F.col("vn") == F.col("_c_vn"), "left")
     return v.groupBy(month_key("vstdate").alias("month"), "pttype").agg(
         F.count(F.lit(1)).cast("long").alias("visits"),
-        F.coalesce(F.sum("_billed"), ZERO).cast(AMOUNT).alias("billed"),
-        F.coalesce(F.sum("_cost"), ZERO).cast(AMOUNT).alias("cost_total"),
+        F.coalesce(F.sum("_billed"), _zero()).cast(AMOUNT).alias("billed"),
+        F.coalesce(F.sum("_cost"), _zero()).cast(AMOUNT).alias("cost_total"),
     )
 
 

@@ -2,8 +2,10 @@
 
 ``Sources`` is a lazy view of one data folder: each table is read on first use
 and only the columns a plan needs reach the parquet scan, because Catalyst
-prunes the rest. Catalogue tables are marked for broadcast only after their row
-count has been checked against a bound (see ``Sources.lookup``).
+prunes the rest. Lookup sides derived from a catalogue are hinted for broadcast
+only after the catalogue's stored size has been checked against a bound (see
+``Sources.lookup``); beyond the bound the hint is left off and Spark's planner
+and adaptive execution choose the join from their own size statistics.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 
 from visitlake.schemas import SOURCE_SCHEMAS
 
-# Largest lookup side, in rows, that is broadcast to every task. Above it the
-# lookup falls back to a shuffled sort-merge join.
-LOOKUP_MAX_ROWS = 2_000_000
+# Largest stored catalogue, in bytes, whose lookup sides are broadcast to every
+# task. Above it the lookup is left to the planner (a shuffled join unless its
+# statistics prove it small).
+LOOKUP_MAX_BYTES = 64 * 1024 * 1024
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,9 +34,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when its row count is within bound."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def stored_bytes(spark: SparkSession, path: str) -> int | None:
+    """Total size of the files under ``path``, from file-system metadata only;
+    ``None`` when the path does not exist."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getContentSummary(jpath).getLength())
 
 
 class Sources:
@@ -45,12 +53,12 @@ class Sources:
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: dict[str, DataFrame] | None = None,
-                 lookup_max_rows: int = LOOKUP_MAX_ROWS) -> None:
+                 lookup_max_bytes: int = LOOKUP_MAX_BYTES) -> None:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._bounded: dict[str, bool] = {}
-        self.lookup_max_rows = lookup_max_rows
+        self.lookup_max_bytes = lookup_max_bytes
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
@@ -58,7 +66,7 @@ class Sources:
 
     def replace(self, **frames: DataFrame) -> "Sources":
         """A copy with some tables swapped, sharing the checked lookup bounds."""
-        out = Sources(self.spark, self.root, {**self._frames, **frames}, self.lookup_max_rows)
+        out = Sources(self.spark, self.root, {**self._frames, **frames}, self.lookup_max_bytes)
         out._bounded = {k: v for k, v in self._bounded.items() if k not in frames}
         return out
 
@@ -74,9 +82,15 @@ class Sources:
             return self.table(name)
         raise AttributeError(name)
 
-    def lookup(self, key: str, df: DataFrame) -> DataFrame:
-        """Mark a lookup side derived from the catalogues for broadcast, once its
-        size is checked. The check runs once per key and data folder."""
-        if key not in self._bounded:
-            self._bounded[key] = df.count() <= self.lookup_max_rows
-        return F.broadcast(df) if self._bounded[key] else df
+    def lookup(self, table: str, df: DataFrame) -> DataFrame:
+        """Hint ``df``, a lookup side derived from catalogue ``table``, for
+        broadcast when the stored catalogue is within ``lookup_max_bytes``.
+
+        A lookup side is a projection of its catalogue (the login lookup one row
+        per login), so its size is bounded by the catalogue's. Catalogues passed
+        supplied without a data folder are left to the planner.
+        """
+        if table not in self._bounded:
+            size = stored_bytes(self.spark, table_path(self.root, table)) if self.root else None
+            self._bounded[table] = size is not None and size <= self.lookup_max_bytes
+        return F.broadcast(df) if self._bounded[table] else df
