@@ -41,6 +41,7 @@ def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landi
     catalogue = Sources(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         for name in STREAMED:
             rows = batch.where(F.col("table_name") == name).select(
                 F.from_json("row", SOURCE_SCHEMAS[name]).alias("r")).select("r.*")
@@ -56,6 +57,7 @@ def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landi
             kept = current.join(touched, F.col("hdc_date") == F.col("_touched"), "left_anti")
             fresh = kept.unionByName(fresh)
         sink.commit(fresh)
+        batch.unpersist()
 
     return write
 
