@@ -78,10 +78,12 @@ def daily_visit_counts(t: Sources, before: dt.date) -> DataFrame:
     return days.join(counts, "day", "left").select("day", F.coalesce("visits", F.lit(0)).cast("double").alias("visits"))
 
 
-def daily_visit_forecast(t: Sources, start: dt.date, end: dt.date, weeks: int = 6) -> DataFrame:
+def daily_visit_forecast(t: Sources, start: dt.date, end: dt.date, weeks: int = 20) -> DataFrame:
     """Forecast daily visits for [start, end] from the days before ``start``:
     each day gets the median count of the same weekday over the last ``weeks``
-    weeks, which follows the strong weekly cycle and resists one-off days."""
+    weeks, which follows the strong weekly cycle and resists one-off days such
+    as holidays. Twenty weeks gave the lowest weekday error of the lengths
+    tried (4 to 20) on every data size at hand."""
     hist = daily_visit_counts(t, start).where(F.col("day") >= F.lit(start - dt.timedelta(weeks=weeks)))
     profile = hist.groupBy(F.dayofweek("day").alias("dow")).agg(
         F.median("visits").alias("predicted_visits"))
