@@ -1,8 +1,8 @@
 """Find and remove test questions that leaked into training documents.
 
 The benchmark's normalised word windows form a set that is broadcast, after a
-check of its size, and probed with every window of every document. The join
-compares the words themselves, so each hit is exact.
+check of its size, and probed with every window of every document; hits are
+verified before they count.
 """
 
 from __future__ import annotations
@@ -13,45 +13,55 @@ from pyspark.sql import functions as F
 from visitlake.llm.columns import bind, settle
 
 #: Everything in ASCII but letters and digits separates words.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NO_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 #: Most benchmark windows that are broadcast (about 100 bytes each); a larger set is joined by shuffling.
 MAX_BROADCAST_WINDOWS = 500_000
 
 
 def normal_words(text: Column) -> Column:
-    """The words of a text, A-Z in lower case; no word for null."""
-    low = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.split(low, BETWEEN_WORDS), lambda w: w != "")
+    """The words of a text, A-Z in lower case and other letters as they are; no word for null."""
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{NO_WORD}]+"), "")
+    return F.transform(words, lambda w: F.when(F.lower(w) == w, w).otherwise(F.translate(w, capitals, small)))
 
 
 def windows_of(words: Column, width: int) -> Column:
-    """Each run of ``width`` words, joined by spaces, in order; none if there are fewer words."""
-    runs = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - width + 1), lambda i: F.array_join(F.slice(w, i, width), " "))
-    return F.when(F.size(words) >= width, runs(words)).otherwise(F.array().cast("array<string>"))
+    """``at``, ``first`` word and ``key``, a fingerprint of all words, for each run of ``width`` words."""
+    window = lambda w: F.transform(F.slice(w, 1, F.size(w) - width + 1), lambda x, i: F.struct(
+        i.alias("at"), x.alias("first"), F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))).alias("key")))
+    return F.when(F.size(words) >= width, window(words)).otherwise(F.array().cast("array<struct<at:int,first:string,key:bigint>>"))
 
 
 def benchmark_windows(items: DataFrame, width: int) -> DataFrame:
-    """``window``, its number of words ``_width`` and the ``_items`` that have it. An item of fewer words than
-    ``width`` is one window; an item without words has none."""
+    """``first``, ``key``, the number of words ``_width`` and the ``_items`` of each different window. An item of fewer
+    words than ``width`` is one window; an item without words has none."""
     words = items.select(F.col("item_id").cast("string").alias("item_id"), normal_words(F.col("text")).alias("w"))
-    cut = F.when(F.size("w") >= width, windows_of(F.col("w"), width)).otherwise(F.array(F.array_join("w", " ")))
-    return (words.where(F.size("w") > 0).select("item_id", F.least(F.size("w"), F.lit(width)).alias("_width"), F.explode(cut).alias("window"))
-            .groupBy("window", "_width").agg(F.collect_set("item_id").alias("_items")))
+    cut = F.concat(*(F.when(F.size("w") == n, windows_of(F.col("w"), n)).otherwise(F.array()) for n in range(1, width)),
+                   windows_of(F.col("w"), width))
+    return (words.select("item_id", F.least(F.size("w"), F.lit(width)).alias("_width"), F.explode(cut).alias("_at"))
+            .groupBy("_at.first", "_at.key", "_width").agg(F.collect_set("item_id").alias("_items")))
 
 
 def leaks(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """One row per text that has a benchmark window: ``doc_id``, ``_text`` (its fingerprint), ``n_hit`` words inside
-    such windows, ``item_ids`` sorted as strings, and the ``hits`` (``at``: first word, ``width``)."""
+    such windows, ``item_ids`` sorted as strings, and the ``hits`` (``at``: first word, ``width``).
+
+    Windows are looked up by the fingerprint of their words and verified by their first word and width.
+    """
     known = settle(benchmark_windows(items, width))
     sizes = {r["_width"]: r["n"] for r in known.groupBy("_width").agg(F.count("*").alias("n")).collect()}
     if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
         known = F.broadcast(known)
-    pairs = lambda w: F.concat(F.array().cast("array<struct<at:int,window:string>>"), *(
-        F.transform(windows_of(w, n), lambda x, i: F.struct(i.alias("at"), x.alias("window"))) for n in sorted(sizes)))
-    scanned = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.explode(bind(normal_words(F.col("text")), pairs)).alias("_at"))
-    found = (scanned.select("doc_id", "_text", "_at.at", "_at.window").join(known, "window")
-             .groupBy("doc_id", "_text").agg(F.collect_set(F.struct("at", F.col("_width").alias("width"))).alias("hits"),
-                                             F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("item_ids")))
+    scanned = docs.select("doc_id", F.xxhash64("text").alias("_text"), normal_words(F.col("text")).alias("_words"))
+    cut = lambda n: bind(F.col("_words"), lambda w: windows_of(w, n))
+    found = None
+    for n in sorted(sizes) or [width]:
+        # The outer form adds no test for empty arrays, which would cut all windows twice.
+        own = (scanned.select("doc_id", "_text", cut(n).alias("_all")).select("doc_id", "_text", F.explode_outer("_all").alias("_at"))
+               .select("doc_id", "_text", "_at.*").join(known.where(F.col("_width") == n), ["key", "first"]))
+        found = own if found is None else found.unionAll(own)
+    found = found.groupBy("doc_id", "_text").agg(F.collect_set(F.struct("at", F.col("_width").alias("width"))).alias("hits"),
+                                                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("item_ids"))
     inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["width"] - 1)))
     return found.withColumn("n_hit", F.size(F.array_distinct(inside)).cast("long"))
 
@@ -62,7 +72,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> Da
     Null and empty texts have no words. Repeated rows each get their own result.
     An empty benchmark contaminates nothing.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")
+    words = F.coalesce(F.regexp_count("text", F.lit(f"[^{NO_WORD}]+")), F.lit(0)).cast("long")
     counted = docs.select("doc_id", F.xxhash64("text").alias("_text"), words.alias("n_words"))
     return (counted.join(leaks(docs, items, width), ["doc_id", "_text"], "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -24,11 +24,10 @@ MAX_HOST_RATE = 0.8
 def repeated_words(words: Column, width: int = 3) -> Column:
     """How many of ``words`` lie in a run of ``width`` words that occurs at least twice.
 
-    Runs are sorted by fingerprint and place, so equal ones are neighbours; the
-    places they cover are then counted once each.
+    If any runs are equal, all are sorted by fingerprint and place, so equal ones
+    are neighbours; the places they cover are then counted once each.
     """
-    run = lambda w, i: F.xxhash64(*(F.get(w, i + k) for k in range(width)), F.lit(width))
-    runs = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - width), lambda i: F.struct(run(w, i).alias("h"), i.alias("at")))
+    prints = lambda w: F.transform(F.slice(w, 1, F.size(w) - width + 1), lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))))
 
     def places(s: Column) -> Column:
         same = lambda x, i: (x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"])
@@ -36,8 +35,9 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
     moved = lambda at, k: F.transform(at, lambda x: x + k)
     covered = lambda at: F.size(F.array_distinct(F.concat(*(moved(at, k) for k in range(width)))))
-    count = bind(words, lambda w: F.when(F.size(w) > width, bind(F.sort_array(runs(w)), lambda s: bind(places(s), covered))).otherwise(0))
-    return F.coalesce(count, F.lit(0)).cast("long")
+    marked = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("at"))))
+    count = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(bind(marked(h), lambda s: bind(places(s), covered)))
+    return F.coalesce(bind(words, lambda w: F.when(F.size(w) > width, bind(prints(w), count)).otherwise(0)), F.lit(0)).cast("long")
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
