@@ -91,6 +91,13 @@ def runs(word: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def stretches(word: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each stretch of words, equal for equal stretches."""
+    up, down = powers(len(word))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(word * up[:len(word)])])
+    return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of the rows of ``values`` between neighbours of ``first``; 0 where there are none."""
     out = np.zeros((len(first) - 1, *values.shape[1:]), values.dtype)

@@ -14,7 +14,7 @@ SPACES = " \t\n\x0b\x0c\r"
 
 def count_words(text: Column) -> Column:
     """Number of whitespace-separated words; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE_CLASS}]+")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE_CLASS}]+"), "")).cast("long")
 
 
 def settle(df: DataFrame) -> DataFrame:

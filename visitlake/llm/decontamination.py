@@ -18,11 +18,14 @@ NO_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 MAX_BROADCAST_WINDOWS = 500_000
 
 
+def raw_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{NO_WORD}]+"), "")
+
+
 def normal_words(text: Column) -> Column:
     """The words of a text, A-Z in lower case and other letters as they are; no word for null."""
     capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{NO_WORD}]+"), "")
-    return F.transform(words, lambda w: F.when(F.lower(w) == w, w).otherwise(F.translate(w, capitals, small)))
+    return F.transform(raw_words(text), lambda w: F.when(F.lower(w) == w, w).otherwise(F.translate(w, capitals, small)))
 
 
 def windows_of(words: Column, width: int) -> Column:
@@ -72,8 +75,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> Da
     Null and empty texts have no words. Repeated rows each get their own result.
     An empty benchmark contaminates nothing.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(f"[^{NO_WORD}]+")), F.lit(0)).cast("long")
-    counted = docs.select("doc_id", F.xxhash64("text").alias("_text"), words.alias("n_words"))
+    counted = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.size(raw_words(F.col("text"))).cast("long").alias("n_words"))
     return (counted.join(leaks(docs, items, width), ["doc_id", "_text"], "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

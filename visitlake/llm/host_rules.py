@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.llm.columns import SPACE_CLASS, SPACES, bind, settle
+from visitlake.llm.columns import SPACE_CLASS, SPACES, bind, count_words, settle
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -49,7 +49,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda x: F.trim(x, F.lit(SPACES)) != "")
     length = lambda x: F.length(x).cast("long")
     return docs.withColumns({
-        "n_words": F.regexp_count(body, F.lit(f"[^{SPACE_CLASS}]+")).cast("long"),
+        "n_words": count_words(body),
         "word_chars": length(F.regexp_replace(body, f"[{SPACE_CLASS}]+", "")),
         "n_symbols": length(body) - length(F.regexp_replace(body, "[#*$%&|<>]+", "")),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),

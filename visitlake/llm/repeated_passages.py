@@ -7,7 +7,7 @@
    windows that occur at least twice are confirmed as recurring passages.
 3. The shard's passages are compiled into Aho-Corasick automata of bounded size
    and all its stretches of text stream through them, which locates every
-   occurrence. Equal stretches are read once.
+   occurrence. Of equal stretches one is sent and read, for all of its places.
 4. The words found are cut from the documents.
 
 A document is read only by the shards whose phrases it has, so the work grows
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.llm.arrays import fingerprints, runs, slices, words
+from visitlake.llm.arrays import fingerprints, runs, slices, stretches, words
 from visitlake.llm.columns import settle
 from visitlake.llm.near_duplicates import by_group
 
@@ -44,8 +44,8 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_phrases(width: int):
-    """For each row the phrases of its windows: first window, number of windows, and ``times``, 2 where the phrase may
-    occur twice there, so that some of these windows can be equal."""
+    """For each row the phrases of its windows: first window, number of windows, ``times``, 2 where the phrase may occur
+    twice there, so that some of these windows can be equal, and a fingerprint of the ``stretch`` of words."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("row").to_numpy()
@@ -53,7 +53,8 @@ def find_phrases(width: int):
                 begin, end, first = words(data, rows)
                 if len(begin) < width:
                     continue
-                phrase = runs(fingerprints(data, begin, end), PHRASE)
+                word = fingerprints(data, begin, end)
+                phrase = runs(word, PHRASE)
                 least = smallest(phrase, width - PHRASE + 1)
                 of = np.repeat(np.arange(len(rows) - 1), np.diff(first))
                 at = np.flatnonzero(of[:len(least)] == of[width - 1:])
@@ -66,22 +67,23 @@ def find_phrases(width: int):
                 twice = (n > width - PHRASE) | np.isin(least[start], phrase[order[1:][close]])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
                     least[start].astype(np.int64), ids[row + doc], (start - first[doc]).astype(np.int32), n.astype(np.int32),
-                    1 + twice.astype(np.int32))], ["phrase", "row", "start", "n", "times"])
+                    1 + twice.astype(np.int32), stretches(word, start, start + n + width - 1).astype(np.int64))],
+                    ["phrase", "row", "start", "n", "times", "stretch"])
 
     return find
 
 
 def cut_stretches(width: int):
-    """The words of all windows that share a recurring phrase, for each place of the phrase."""
+    """The words of all windows that share a recurring phrase, from one place of each different stretch."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, row, text, places in zip(*(batch.column(c) for c in ("doc_id", "row", "text", "places")), strict=True):
+            for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
                 own, at = text.as_py().encode().split(), places.as_py()
+                column = lambda name, kind, at=at: pa.array([p[name] for p in at], kind)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([p["phrase"] for p in at], pa.int64()), pa.array([doc.as_py()] * len(at), batch.schema.field("doc_id").type),
-                    pa.array([row.as_py()] * len(at), pa.int64()), pa.array([p["start"] for p in at], pa.int32()),
+                    column("phrase", pa.int64()), column("stretch", pa.int64()), column("copies", pa.int64()),
                     pa.array([b" ".join(own[p["start"]:p["start"] + p["n"] + width - 1]) for p in at], pa.binary())],
-                    ["phrase", "doc_id", "row", "start", "stretch"])
+                    ["phrase", "stretch", "copies", "words"])
 
     return cut
 
@@ -134,14 +136,13 @@ def locate(width: int):
                     cuts.append(int(new))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 part = table.slice(a, b - a)
-                kinds = part["stretch"].combine_chunks().dictionary_encode()
-                number = kinds.indices.to_numpy()
-                ranges = covered(kinds.dictionary.to_pylist(), np.bincount(number), width)
-                n = np.array([len(ranges[k]) for k in number])
-                at, start = np.repeat(np.arange(len(number)), n), np.repeat(part["start"].to_numpy(), n)
-                flat = np.array([r for k in number for r in ranges[k]], np.int32).reshape(-1, 2) + start[:, None]
-                found = part.select(["doc_id", "row"]).take(pa.array(at))
-                yield from found.append_column("from", pa.array(flat[:, 0].astype(np.int32))).append_column("to", pa.array(flat[:, 1].astype(np.int32))).combine_chunks().to_batches()
+                ranges = covered(part["words"].to_pylist(), part["copies"].to_numpy(), width)
+                at = np.repeat(np.arange(len(part)), [len(r) for r in ranges])
+                flat = np.array([r for own in ranges for r in own], np.int32).reshape(-1, 2)
+                found = part.select(["phrase", "stretch"]).take(pa.array(at))
+                for k, name in enumerate(("from", "to")):
+                    found = found.append_column(name, pa.array(flat[:, k]))
+                yield from found.combine_chunks().to_batches()
 
     return find
 
@@ -156,13 +157,16 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    phrases = texts.select("row", "text").mapInArrow(find_phrases(width), "phrase long, row long, start int, n int, times int")
-    recurring = settle(phrases.groupBy("phrase").agg(F.sum("times").alias("times"))
-                       .where("times > 1").select("phrase"))
-    places = phrases.join(recurring, "phrase").groupBy("row").agg(F.collect_set(F.struct("phrase", "start", "n")).alias("places"))
-    stretches = texts.join(places, "row").mapInArrow(cut_stretches(width), f"phrase long, doc_id {kind}, row long, start int, stretch binary")
-    found = stretches.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(locate(width), f"doc_id {kind}, row long, `from` int, `to` int")
-    ranges = found.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
+    phrases = texts.select("row", "text").mapInArrow(find_phrases(width), "phrase long, row long, start int, n int, times int, stretch long")
+    recurring = settle(phrases.groupBy("phrase").agg(F.sum("times").alias("times")).where("times > 1").select("phrase"))
+    places = settle(phrases.drop("times").join(recurring, "phrase"))
+
+    different = places.groupBy("phrase", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
+    different = different.groupBy("at.row").agg(F.collect_list(F.struct("phrase", "stretch", "copies", "at.start", "at.n")).alias("places"))
+    sent = texts.join(different, "row").mapInArrow(cut_stretches(width), "phrase long, stretch long, copies long, words binary")
+    found = sent.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(locate(width), "phrase long, stretch long, `from` int, `to` int")
+    ranges = (found.join(places, ["phrase", "stretch"])
+              .groupBy("row").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,5 +184,5 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "text"])
 
-    joined = texts.join(ranges, (texts["row"] == ranges["_row"]) & texts["doc_id"].eqNullSafe(ranges["_doc"]), "left")
-    return joined.select("doc_id", "text", "ranges").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string")
+    return (texts.join(ranges, "row", "left").select("doc_id", "text", "ranges")
+            .mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string"))
