@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlake.llm.columns import count_words
+from visitlake.llm.columns import count_words, settle
 
 #: Size classes for a doubling of the size, and blocks of each class.
 CLASSES, BLOCKS = 16, 64
@@ -30,6 +30,8 @@ CLASSES, BLOCKS = 16, 64
 LARGE = 0.02
 #: Random offsets that a source may choose from.
 OFFSETS = 24
+#: Most sources whose targets are broadcast, about 100 bytes each.
+MAX_BROADCAST_SOURCES = 200_000
 
 
 def source_targets(sized: DataFrame, source: str, size: str, weights: Sequence[float],
@@ -71,10 +73,12 @@ def plan_copies(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_l
     is taken. The same rows and seed give the same copies.
     """
     sized = sized.drop("source_size", "target", "copies", "taken")
-    targets = source_targets(sized, source, size, weights, repeat_limit)
+    targets = settle(source_targets(sized, source, size, weights, repeat_limit))
+    # Joined by shuffling on the source, all of a hot source would meet in one task.
+    by_source = F.broadcast if targets.count() <= MAX_BROADCAST_SOURCES else lambda df: df
     own = ["_source", "_empty"]
     block = [*own, "_large", "_class", "_block"]
-    rows = (sized.withColumns({"_source": F.coalesce(source, F.lit("")), "_empty": F.isnull(source)}).join(targets, own)
+    rows = (sized.withColumns({"_source": F.coalesce(source, F.lit("")), "_empty": F.isnull(source)}).join(by_source(targets), own)
             .withColumns({"_large": F.col(size) > F.col("target") * LARGE,
                           "_class": -F.floor(F.log2(F.col(size) + 1.0) * CLASSES).cast("int"),
                           "_block": F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int")}))
@@ -97,7 +101,7 @@ def plan_copies(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_l
     rest = F.coalesce(F.try_divide(F.col("target") - F.coalesce("_best.taken", F.lit(0)),
                                    F.col("source_size") - F.coalesce("_seen", F.lit(0))), F.lit(0.0))
     rest = F.least(F.greatest(rest, F.lit(0.0)), F.lit(float(repeat_limit)))
-    return (placed.join(large, own, "left").withColumn("copies", crossed(F.when(F.col("_large"), even).otherwise(rest), start))
+    return (placed.join(by_source(large), own, "left").withColumn("copies", crossed(F.when(F.col("_large"), even).otherwise(rest), start))
             .withColumn("taken", F.col("copies") * F.col(size)).drop(*block, "_before", "_place", "_seen", "_best"))
 
 
