@@ -76,3 +76,14 @@ def test_column_profile_counts(spark):
     assert (c.null_count, c.blank_count, c.distinct_count) == (1, 1, len(ODD_VALUES) - 1)
     assert prof["hospcode"].distinct_count == 2
     assert c.max_length == max(len(v) for v in ODD_VALUES if v)
+
+
+def test_a_stopped_commit_leaves_the_version_before(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "stopped"))
+    table.commit(spark.range(3))
+    # Made-up remains of a commit that was stopped before it was complete.
+    (tmp_path / "stopped" / "v=00000001").mkdir()
+    (tmp_path / "stopped" / "v=00000001" / "part-00000.parquet").write_bytes(b"half")
+    assert table.current_version() == 0 and table.read().count() == 3
+    assert table.commit(spark.range(5)).count() == 5
+    assert table.current_version() == 2 and table.read().count() == 5

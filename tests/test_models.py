@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from visitlake.plans import models
@@ -20,14 +21,24 @@ def test_classifier_beats_majority_by_ten_points(spark, sf001):
     assert accuracy >= majority + 0.10
 
 
-def test_forecast_beats_last_week_baseline(spark, sf001):
+def test_uncoded_visits_are_predicted_too(spark, sf0001):
+    t = Sources(spark, sf0001)
+    uncoded = t.replace(diagnoses=t.diagnoses.withColumn(
+        "icd10", F.when(F.substring("vn", -1, 1) != "0", F.col("icd10"))))
+    rows = lambda s: {r.vn for r in models.complaint_chapter_classifier(s).collect()}
+    assert rows(uncoded) == rows(t)
+
+
+@pytest.mark.parametrize("month", [8, 9, 10])
+def test_forecast_beats_last_week_baseline(spark, sf001, month):
     t = Sources(spark, sf001)
-    f = models.daily_visit_forecast(t, dt.date(2025, 10, 1), dt.date(2025, 10, 31)).toPandas()
-    assert len(f) == 31
+    start = dt.date(2025, month, 1)
+    f = models.daily_visit_forecast(t, start, dt.date(2025, month + 1, 1) - dt.timedelta(days=1)).toPandas()
     counts = t.visits.groupBy("vstdate").agg(F.count(F.lit(1)).alias("n")).toPandas().set_index("vstdate")["n"]
     f["actual"] = f.day.map(lambda d: counts.get(d, 0))
     f["weekday"] = f.day.map(lambda d: d.weekday())
-    base = {d.weekday(): counts.get(d, 0) for d in pd.date_range("2025-09-22", "2025-09-28").date}
+    last_monday = start - dt.timedelta(days=start.weekday() + 7)
+    base = {d.weekday(): counts.get(d, 0) for d in pd.date_range(last_monday, periods=7).date}
     w = f[f.weekday < 5]
     model_mae = (w.predicted_visits - w.actual).abs().mean()
     base_mae = (w.weekday.map(base) - w.actual).abs().mean()

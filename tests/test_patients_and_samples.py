@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from tests.worked import sources
+from visitlake.operators.components import connected_components
 from visitlake.plans import approx, patients
 from visitlake.schemas import SOURCE_SCHEMAS
 from visitlake.sources.tables import Sources
@@ -26,6 +27,12 @@ def test_person_clusters_are_connected_components(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 9: (4, 2), 7: (7, 2), 8: (7, 2)}
 
 
+def test_long_chains_are_one_component(spark):
+    links = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = connected_components(links.unionAll(spark.createDataFrame([(900, 901), (901, 901)], links.schema))).collect()
+    assert {(r.node, r.component) for r in got} == {(i, 1) for i in range(2, 401)} | {(901, 900)}
+
+
 def test_audit_sample_is_repeatable_and_sized(spark):
     header = spark.range(20000).select(F.format_string("vn%06d", "id").alias("hdc_date"),
                                        F.lit("2025-07-01").alias("date_serv"), F.lit("1").alias("pid"),

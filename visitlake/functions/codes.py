@@ -22,7 +22,7 @@ def is_principal(diagtype: str | Column) -> Column:
     never NULL, so it can drive conditional aggregates directly.
     """
     t = F.trim(col(diagtype))
-    return F.coalesce(t.rlike("^0*1$"), F.lit(False))
+    return F.coalesce(t.rlike(r"^0*1\z"), F.lit(False))
 
 
 def type_sort_key(diagtype: str | Column) -> Column:
@@ -33,7 +33,7 @@ def type_sort_key(diagtype: str | Column) -> Column:
     zeros, digits).
     """
     t = F.trim(col(diagtype))
-    numeric = F.coalesce(t.rlike("^[0-9]+$"), F.lit(False))
+    numeric = F.coalesce(t.rlike(r"^[0-9]+\z"), F.lit(False))
     digits = F.regexp_replace(t, "^0+", "")
     return F.when(numeric, F.struct(F.lit(1).alias("n"), F.length(digits).alias("len"), digits.alias("d"))) \
         .otherwise(F.struct(F.lit(0).alias("n"), F.lit(0).alias("len"), F.lit("").alias("d")))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +22,19 @@ from visitlake.functions.text import flat_complaint
 from visitlake.plans.charges import drug_catalogue
 from visitlake.sources.tables import Sources
 
-VOCABULARY_SIZE = 1 << 16
+#: Columns that complaint tokens are hashed into; no token is left out.
+TOKEN_COLUMNS = 1 << 18
 
 
 def chapter_examples(t: Sources) -> DataFrame:
     """Visits with a complaint and a principal diagnosis, labelled with the
-    chapter letter of their least principal code."""
+    chapter letter of their least principal code; NULL if none is coded."""
     d = t.diagnoses.where(F.col("vn").isNotNull() & is_principal("diagtype")).select(
-        F.col("vn").alias("_vn"), normalize_code("icd10").alias("code")).where(F.col("code").isNotNull())
+        F.col("vn").alias("_vn"), F.nullif(normalize_code("icd10"), F.lit("")).alias("code"))
     label = d.groupBy("_vn").agg(F.min("code").alias("_code"))
     v = t.visits.where(F.col("cc").isNotNull()).select("vn", F.lower(flat_complaint("cc")).alias("text"))
     return v.join(label, F.col("vn") == F.col("_vn"), "inner").select(
-        "vn", "text", F.substring("_code", 1, 1).alias("chapter")).where(F.col("chapter") != "")
+        "vn", "text", F.substring("_code", 1, 1).alias("chapter"))
 
 
 def complaint_tokens(text: str = "text") -> F.Column:
@@ -48,21 +49,21 @@ def complaint_tokens(text: str = "text") -> F.Column:
 
 
 def complaint_pipeline() -> Pipeline:
-    """Binary bag of tokens over a vocabulary learned from the training rows
-    (capped at ``VOCABULARY_SIZE`` terms), then multinomial naive Bayes."""
-    vocab = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=2,
-                            vocabSize=VOCABULARY_SIZE)
+    """Binary bag of hashed tokens, then multinomial naive Bayes. The smoothing
+    did best on a part of the training visits held back for the choice."""
+    bag = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=TOKEN_COLUMNS)
     index = StringIndexer(inputCol="chapter", outputCol="label", handleInvalid="keep")
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
-    return Pipeline(stages=[vocab, index, nb])
+    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.001, modelType="multinomial")
+    return Pipeline(stages=[bag, index, nb])
 
 
 def complaint_chapter_classifier(t: Sources) -> DataFrame:
     """Predict the ICD-10 chapter letter of the principal diagnosis from the
-    complaint text alone. Held-out visits are those whose vn ends in 0 or 1."""
+    complaint text alone. Held-out visits are those whose vn ends in 0 or 1; they
+    all get a prediction, while only coded visits can be learned from."""
     ex = chapter_examples(t).withColumn("tokens", complaint_tokens())
     held_out = F.substring("vn", -1, 1).isin("0", "1")
-    model = complaint_pipeline().fit(ex.where(~held_out))
+    model = complaint_pipeline().fit(ex.where(~held_out & F.col("chapter").isNotNull()))
     labels = model.stages[-2].labels
     scored = model.transform(ex.where(held_out))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_chapter", labels=labels)
@@ -78,13 +79,11 @@ def daily_visit_counts(t: Sources, before: dt.date) -> DataFrame:
     return days.join(counts, "day", "left").select("day", F.coalesce("visits", F.lit(0)).cast("double").alias("visits"))
 
 
-def daily_visit_forecast(t: Sources, start: dt.date, end: dt.date, weeks: int = 20) -> DataFrame:
-    """Forecast daily visits for [start, end] from the days before ``start``:
-    each day gets the median count of the same weekday over the last ``weeks``
-    weeks, which follows the strong weekly cycle and resists one-off days such
-    as holidays. Twenty weeks gave the lowest weekday error of the lengths
-    tried (4 to 20) on every data size at hand."""
-    hist = daily_visit_counts(t, start).where(F.col("day") >= F.lit(start - dt.timedelta(weeks=weeks)))
+def daily_visit_forecast(t: Sources, start: dt.date, end: dt.date) -> DataFrame:
+    """Forecast daily visits for [start, end] from all days before ``start``:
+    each day gets the median count of the same weekday, which follows the strong
+    weekly cycle and resists one-off days such as holidays."""
+    hist = daily_visit_counts(t, start)
     profile = hist.groupBy(F.dayofweek("day").alias("dow")).agg(
         F.median("visits").alias("predicted_visits"))
     target = t.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))

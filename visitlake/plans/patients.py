@@ -9,14 +9,15 @@ large share of visits is spread over many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions.codes import is_diabetes, is_hypertension, normalize_code
+from visitlake.operators.components import connected_components
 from visitlake.operators.lookups import provider_dimension
 from visitlake.operators.sequences import running_count, with_neighbours
-from visitlake.sources.state import checkpoint_root
 from visitlake.sources.tables import Sources
 
 def visit_order() -> list[F.Column]:
@@ -28,10 +29,10 @@ def _patient_visits(t: Sources) -> DataFrame:
     return t.visits.where(F.col("hn").isNotNull()).select("vn", "hn", "vstdate", "vsttime", "pttype")
 
 
-def _condition_rows(t: Sources) -> DataFrame:
-    """Diagnoses with a normalized code, matched to their visit's patient."""
+def _condition_rows(t: Sources, wanted: Callable[[str], F.Column]) -> DataFrame:
+    """Diagnoses with a wanted normalized code, matched to their visit's patient."""
     d = t.diagnoses.where(F.col("vn").isNotNull()).select(
-        "vn", F.col("vstdate").alias("diag_date"), "doctor", normalize_code("icd10").alias("code"))
+        "vn", F.col("vstdate").alias("diag_date"), "doctor", normalize_code("icd10").alias("code")).where(wanted("code"))
     v = t.visits.where(F.col("hn").isNotNull()).select(F.col("vn").alias("_vn"), F.col("hn"))
     return d.join(v, F.col("vn") == F.col("_vn"), "inner").drop("_vn")
 
@@ -39,7 +40,7 @@ def _condition_rows(t: Sources) -> DataFrame:
 def diabetes_registry(t: Sources) -> DataFrame:
     """Per patient with a diabetes diagnosis (E10-E14): first and last diagnosis
     dates, visits, and whether a physician-type provider recorded one."""
-    d = _condition_rows(t).where(is_diabetes("code"))
+    d = _condition_rows(t, is_diabetes)
     d = d.join(provider_dimension(t), F.col("doctor") == F.col("provider_code"), "left")
     return d.groupBy("hn").agg(
         F.min("diag_date").alias("first_dm_date"),
@@ -52,11 +53,11 @@ def diabetes_registry(t: Sources) -> DataFrame:
 def chronic_followup_gaps(t: Sources, as_of: dt.date) -> DataFrame:
     """Diabetic (E10-E14) or hypertensive (I10-I15) patients whose last visit is
     90 or more days before ``as_of``."""
-    c = _condition_rows(t)
+    c = _condition_rows(t, lambda code: is_diabetes(code) | is_hypertension(code))
     cond = c.groupBy("hn").agg(
         F.max(is_diabetes("code").cast("int")).alias("_dm"),
         F.max(is_hypertension("code").cast("int")).alias("_htn"),
-    ).where((F.col("_dm") == 1) | (F.col("_htn") == 1))
+    )
     last = t.visits.where(F.col("hn").isNotNull()).groupBy(F.col("hn").alias("_hn")).agg(
         F.max("vstdate").alias("last_visit"))
     j = cond.join(last, F.col("hn") == F.col("_hn"), "inner")
@@ -116,15 +117,13 @@ def patient_scheme_history(t: Sources) -> DataFrame:
     ).select("hn", F.col("run_no").cast("int"), "pttype", "valid_from", "valid_to", "visits")
 
 
-def person_duplicate_clusters(t: Sources, max_rounds: int = 50) -> DataFrame:
+def person_duplicate_clusters(t: Sources) -> DataFrame:
     """Link person registrations sharing a trimmed non-empty national id or a
     patient number into clusters; one row per person in a cluster of two or more.
 
-    Connected components by alternating min-label propagation over the bipartite
-    graph of persons and their keys: a key takes the least label of its members,
-    a person the least label of its keys. No pairs are emitted, so a key shared
-    by very many registrations costs one partial aggregate, not a quadratic join.
-    Labels are checkpointed every round to cut the lineage.
+    Every registration is linked to the first one with the same key, so a key
+    shared by very many costs one link each and no pairs; the clusters are the
+    connected components of these links.
     """
     p = t.persons
     cid = F.trim("cid")
@@ -132,20 +131,10 @@ def person_duplicate_clusters(t: Sources, max_rounds: int = 50) -> DataFrame:
         p.where(cid.isNotNull() & (cid != "")).select("person_id", F.concat(F.lit("c:"), cid).alias("key"))
         .unionByName(p.where(F.col("patient_hn").isNotNull())
                      .select("person_id", F.concat(F.lit("h:"), F.col("patient_hn")).alias("key")))
-        .distinct()
     )
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("_m")).where("_m > 1").select("key")
-    members = members.join(shared, "key", "left_semi")
-    checkpoint_root(t.spark)
-    labels = members.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = members.join(labels, "person_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        new = members.join(key_label, "key").groupBy("person_id").agg(F.min("klabel").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "person_id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
-    return labels.join(sizes, "label").where("cluster_size > 1").select(
-        F.col("person_id").cast("long"), F.col("label").cast("long").alias("cluster_id"), "cluster_size")
+    first = members.groupBy("key").agg(F.min("person_id").alias("first"))
+    linked = connected_components(members.join(first, "key").select("person_id", "first"), "person_id", "first")
+    clusters = linked.unionAll(linked.select("component", "component").distinct())
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
+    return clusters.join(sizes, "component").select(
+        F.col("node").cast("long").alias("person_id"), F.col("component").cast("long").alias("cluster_id"), "cluster_size")

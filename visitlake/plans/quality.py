@@ -62,7 +62,7 @@ def validation_flags(t: Sources) -> dict[str, tuple[DataFrame, list[str]]]:
         .select(
             *d.columns,
             F.col("_visit").isNull().alias("vn_unknown"),
-            (~F.coalesce(F.trim("diagtype").rlike("^[0-9]+$"), F.lit(False))).alias("type_invalid"),
+            (~F.coalesce(F.trim("diagtype").rlike(r"^[0-9]+\z"), F.lit(False))).alias("type_invalid"),
             F.col("_prov").isNull().alias("provider_unknown"),
         )
         .withColumn("repeated_row", _repeat_rank(d) > 1)

@@ -1,14 +1,14 @@
-"""A table updated by replacing it with a new version.
+"""A table updated by adding a new version.
 
-Each commit writes a complete new version folder and then a small pointer
-naming it, so readers always see a whole version: a job stopped during a commit
-leaves the previous version current, and rerunning the commit is harmless. Old
+Each commit writes a complete new version folder. The current version is the
+highest one that Spark has marked as complete, so nothing that a reader needs
+is ever overwritten or deleted: a job stopped at any point of a commit leaves
+the previous version current, and rerunning the commit is harmless. Old
 versions stay in place for audit and are never removed by this class.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,16 +17,16 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
+    def _versions(self, complete: bool) -> list[int]:
+        """Numbers of the version folders, in order; of the complete ones only if asked."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(f"{self.path}/v=*/_SUCCESS" if complete else f"{self.path}/v=*")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        folders = [f.getPath().getParent() if complete else f.getPath() for f in found]
+        return sorted(int(f.getName().removeprefix("v=")) for f in folders)
 
     def current_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self._pointer).first()
-        except AnalysisException:
-            return None
-        return None if row is None else int(row[0])
+        return max(self._versions(complete=True), default=None)
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:08d}"
@@ -36,11 +36,8 @@ class VersionedTable:
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
     def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version, make it current, and return it as
-        read back from storage."""
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(version,)], "version int").coalesce(1) \
-            .write.mode("overwrite").parquet(self._pointer)
+        """Write ``df`` as a new version, which makes it current, and return it
+        as read back from storage."""
+        version = max(self._versions(complete=False), default=-1) + 1
+        df.write.mode("errorifexists").parquet(self.version_path(version))
         return self.spark.read.parquet(self.version_path(version))
