@@ -88,7 +88,8 @@ def sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
     n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     part = F.when(F.col("toxic") == 1, max_rows / max(1, n.get(1, 0))).otherwise(max_rows / max(1, n.get(0, 0)))
-    some = docs.select("doc_id", "text").join(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20)), "doc_id")
+    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20)))  # about max_rows of either label
+    some = docs.select("doc_id", "text").join(chosen, "doc_id")
     run = lambda seed, w: F.transform(w, lambda x, i: F.xxhash64(F.lit(seed), x, F.get(w, i + 1), F.get(w, i + 2)))
     words = F.split(F.coalesce("text", F.lit("")), " ")
     least = bind(words, lambda w: F.array(*(F.array_min(run(k, w)) for k in range(4))))
