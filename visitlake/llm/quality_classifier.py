@@ -90,7 +90,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: in
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("y")).where("y IN (0, 1)")
     part = max_rows / max(1, labels.count())
-    some = docs.select("doc_id", "text").join(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20)), "doc_id")
+    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20)))  # about max_rows
+    some = docs.select("doc_id", "text").join(chosen, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
