@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.worked import PARAMS, base_rows, sources
+from visitlake.params import DATA_SPAN
 from visitlake.plans import delivery, export
 from visitlake.schemas import EXPORT_COLUMNS
+from visitlake.sources.tables import Sources
 from visitlake.sources.versioned import VersionedTable
 
 # Values that a delimited text format must keep apart; all invented.
@@ -59,14 +61,36 @@ def test_consolidate_upsert_and_diff(spark, tmp_path):
 
 def test_backfill_resumes_without_rewriting(spark, tmp_path):
     t = sources(spark)
+    out = tmp_path / "bf"
+    written = lambda: {p: p.stat().st_mtime_ns for p in out.rglob("*") if p.is_file()}
+    # A run that stopped after its first month: June is whole, July has a made-up half-written file.
+    delivery.monthly_backfill(t, PARAMS.with_window(dt.date(2025, 6, 1), dt.date(2025, 6, 30)), str(out))
+    june = written()
+    (out / "month=2025-07").mkdir()
+    (out / "month=2025-07" / "part-00000.parquet").write_bytes(b"half")
     span = PARAMS.with_window(dt.date(2025, 6, 1), dt.date(2025, 7, 31))
-    out = str(tmp_path / "bf")
-    first = delivery.monthly_backfill(t, span, out)
-    assert [r.hdc_date for r in first.collect()] == ["V1"]
-    stamp = spark.read.parquet(f"{out}/_ledger").count()
-    again = delivery.monthly_backfill(t, span, out)
-    assert spark.read.parquet(f"{out}/_ledger").count() == stamp == 2
-    assert again.count() == 1
+    assert [r.hdc_date for r in delivery.monthly_backfill(t, span, str(out)).collect()] == ["V1"]
+    whole = written()
+    assert june and june.items() <= whole.items()
+    assert delivery.monthly_backfill(t, span, str(out)).count() == 1
+    assert written() == whole
+
+
+def test_export_is_stored_by_facility(spark, tmp_path):
+    df = _export_like(spark)
+    back = delivery.store(df, str(tmp_path / "s"), by="hospcode")
+    assert {p.name for p in (tmp_path / "s").iterdir() if p.is_dir()} == {"hospcode=07801", "hospcode=00001"}
+    assert back.columns == df.columns
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_all_months_at_once_equal_each_month_alone(spark, sf0001):
+    t = Sources(spark, sf0001)
+    alone = [export.visit_export(t, m) for m in PARAMS.with_window(*DATA_SPAN).months()]
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    together = export.visit_export_by_month(t, PARAMS)
+    assert together.columns == list(EXPORT_COLUMNS)
+    assert sorted(rows(together), key=str) == sorted((r for df in alone for r in rows(df)), key=str)
 
 
 def test_column_profile_counts(spark):

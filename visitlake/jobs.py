@@ -9,12 +9,13 @@ unless other parameters are passed.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.params import DATA_SPAN, MONITORING_RUN, RunParams
 from visitlake.plans import (
-    approx, charges, delivery, diagnoses, export, models, patients, procedures, quality, utilization,
+    approx, charges, delivery, diagnoses, export, models, patients, procedures, quality, surveillance, utilization,
 )
 from visitlake.sources.state import shared_folder
 from visitlake.sources.tables import Sources
@@ -68,8 +69,28 @@ def visit_header(spark: SparkSession, root: str, params: RunParams = MONITORING_
     return export.visit_header(Sources(spark, root), params)
 
 
-def visit_export(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
-    return export.visit_export(Sources(spark, root), params)
+def visit_export(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN, out_dir: str | None = None) -> DataFrame:
+    """Write the export, one folder per facility, under ``out_dir`` (default: a
+    fresh folder under the shared checkpoint folder) and return it as read back."""
+    out = out_dir or shared_folder(spark, "export", fresh=True)
+    return delivery.store(export.visit_export(Sources(spark, root), params), out, by="hospcode")
+
+
+def visit_export_by_month(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN, out_dir: str | None = None) -> DataFrame:
+    """Write the export of every month that has visits, one folder per month, and
+    return it as read back. The facility's code comes from its configuration table."""
+    t = Sources(spark, root)
+    rows = export.visit_export_by_month(t, replace(params, hospcode=export.facility_code(t)))
+    return delivery.store(rows, out_dir or shared_folder(spark, "months", fresh=True), by="start_date")
+
+
+def national_id_leaks(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
+    t = Sources(spark, root)
+    return surveillance.national_id_leaks(export.visit_export(t, params), t.persons)
+
+
+def diagnosis_outbreak_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return surveillance.diagnosis_outbreak_alerts(Sources(spark, root))
 
 
 def identifier_masking(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +270,10 @@ def daily_visit_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.daily_visit_forecast(Sources(spark, root), dt.date(2025, 10, 1), dt.date(2025, 10, 31))
 
 
+def drug_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.drug_demand_forecast(Sources(spark, root), dt.date(2025, 10, 1), dt.date(2025, 10, 31))
+
+
 def charge_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.charge_anomaly_scores(Sources(spark, root))
 
@@ -280,9 +305,11 @@ def export_column_profile(spark: SparkSession, root: str, params: RunParams = MO
     return delivery.export_column_profile(export.visit_export(Sources(spark, root), params))
 
 
-def consolidate_exports(spark: SparkSession, delivery_dirs: list[str]) -> DataFrame:
-    """Gather delivery folders into one typed table, latest row per visit."""
-    return delivery.consolidate(spark, delivery_dirs)
+def consolidate_exports(spark: SparkSession, delivery_dirs: list[str], out_dir: str | None = None) -> DataFrame:
+    """Gather delivery folders into one typed table, latest row per visit, written
+    by facility under ``out_dir`` (default: a fresh shared folder) and read back."""
+    out = out_dir or shared_folder(spark, "gathered", fresh=True)
+    return delivery.store(delivery.consolidate(spark, delivery_dirs), out, by="hospcode")
 
 
 def export_upsert(spark: SparkSession, table_dir: str, delivery_dir: str) -> DataFrame:

@@ -8,14 +8,13 @@ on export rows directly.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlake.params import RunParams
 from visitlake.plans.export import visit_export
 from visitlake.schemas import EXPORT_COLUMNS, TYPED_EXPORT_TYPES
-from visitlake.sources.tables import Sources
+from visitlake.sources.tables import Sources, stored_bytes
 from visitlake.sources.text import read_text, write_text
 from visitlake.sources.versioned import VersionedTable
 
@@ -33,6 +32,14 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return read_text(spark, path, EXPORT_COLUMNS, partition_by="hospcode")
 
 
+def store(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Write export rows as Parquet, one folder per value of column ``by``, visits
+    in order within each file, and return them as read back. Types are those of
+    ``rows``, so a facility code keeps its leading zeros."""
+    rows.sortWithinPartitions(by, "hdc_date").write.partitionBy(by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def rows_differ(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` not in ``b`` plus rows of ``b`` not in ``a``, as multisets."""
     return a.exceptAll(b).unionByName(b.exceptAll(a))
@@ -158,21 +165,14 @@ def export_column_profile(export: DataFrame) -> DataFrame:
 
 def monthly_backfill(t: Sources, params: RunParams, path: str) -> DataFrame:
     """Run the export for every calendar month of ``params``' window into
-    ``path/month=yyyy-MM``. A ledger of finished months makes the run
-    resumable: a rerun skips every month already finished and never writes it
+    ``path/month=yyyy-MM``. A month is finished once its folder has Spark's
+    success marker: a rerun skips every finished month and never writes it
     again. Returns all months' rows as read back."""
     spark = t.spark
-    ledger = f"{path}/_ledger"
-    try:
-        done = {r[0] for r in spark.read.parquet(ledger).select("month").distinct().collect()}
-    except AnalysisException:
-        done = set()
     for month in params.months():
         key = month.start.strftime("%Y-%m")
-        if key in done:
-            continue
-        visit_export(t, month).write.mode("overwrite").parquet(f"{path}/month={key}")
-        spark.createDataFrame([(key,)], "month string").write.mode("append").parquet(ledger)
+        if stored_bytes(spark, f"{path}/month={key}/_SUCCESS") is None:
+            visit_export(t, month).write.mode("overwrite").parquet(f"{path}/month={key}")
     months = [m.start.strftime("%Y-%m") for m in params.months()]
     parts = [spark.read.parquet(f"{path}/month={m}").select(*EXPORT_COLUMNS) for m in months]
     out = parts[0]

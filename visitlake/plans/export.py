@@ -1,8 +1,8 @@
 """The monitoring export: one 44-column text row per visit of the window.
 
-Plan shape: the window's visits join their first person registration (one
-shuffle on hn, reusing the partitioning of the person deduplication) and the
-broadcast scheme catalogue; the three rollups, each already one row per visit,
+Plan shape: the window's visits join their person registrations (a plain
+shuffle join, so that adaptive execution can split a very busy patient), keep
+the first registration per visit, and join the broadcast scheme catalogue; the three rollups, each already one row per visit,
 attach by visit number. Rolling up before joining is what keeps child rows from
 multiplying one another; Catalyst cannot do that rewrite by itself.
 
@@ -15,7 +15,9 @@ masks nothing, and the complaint is never masked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlake.functions.dates import in_window, timestamp_text
@@ -25,7 +27,6 @@ from visitlake.functions.text import (
     COMPLAINT_MAX_CHARS, MASK, bracket_label, flat_complaint, mask_if_equal, masked_card,
     one_line_complaint, zero_pad,
 )
-from visitlake.operators.lookups import first_person_per_patient
 from visitlake.params import RunParams
 from visitlake.plans.charges import charge_and_drug_rollup
 from visitlake.plans.diagnoses import diagnosis_rollup
@@ -49,10 +50,15 @@ def scheme_catalogue(t: Sources) -> DataFrame:
 
 
 def visits_with_person(visits: DataFrame, t: Sources, how: str = "inner") -> DataFrame:
-    """Visits joined to the lowest-id person registration with patient_hn = hn."""
-    persons = first_person_per_patient(t.persons).select(
-        "patient_hn", "person_id", "cid", "pname", "sex", "nationality", "citizenship")
-    return visits.join(persons, visits["hn"] == persons["patient_hn"], how)
+    """Visits joined to the lowest-id person registration with patient_hn = hn.
+
+    The registration is chosen per visit after the join. Choosing it before
+    would fix the join's layout and keep a busy patient's visits in one task.
+    """
+    persons = t.persons.select("patient_hn", "person_id", "cid", "pname", "sex", "nationality", "citizenship")
+    first = Window.partitionBy("vn").orderBy(F.col("person_id").asc_nulls_last())
+    return (visits.join(persons, visits["hn"] == persons["patient_hn"], how)
+            .withColumn("_rank", F.rank().over(first)).where("_rank = 1").drop("_rank"))
 
 
 def visit_header(t: Sources, p: RunParams) -> DataFrame:
@@ -61,7 +67,7 @@ def visit_header(t: Sources, p: RunParams) -> DataFrame:
     a person registration."""
     v = t.visits.where(
         in_window("vstdate", p.start, p.end) & F.col("seq_id").isNotNull() & F.col("cc").isNotNull()
-    )
+    ).withColumn("cc", one_line_complaint("cc"))
     v = visits_with_person(v, t).join(scheme_catalogue(t), F.col("pttype") == F.col("scheme_pttype"), "left")
     return v.select(
         F.col("vn").alias("hdc_date"),
@@ -79,7 +85,7 @@ def visit_header(t: Sources, p: RunParams) -> DataFrame:
         F.concat_ws("|", F.col("scheme_name"), masked_card("pttypeno", "cid")).alias("insid"),
         F.col("hospmain").alias("main"),
         F.col("hospsub").alias("hsub"),
-        one_line_complaint("cc").alias("chiefcomp"),
+        F.col("cc").alias("chiefcomp"),
     )
 
 
@@ -188,3 +194,31 @@ def provider_labels(t: Sources) -> DataFrame:
         F.coalesce(F.size("logins"), F.lit(0)).cast("int").alias("logins"),
         is_physician_type("provider_type_code").cast("int").alias("physician_type"),
     )
+
+
+def visit_export_by_month(t: Sources, p: RunParams) -> DataFrame:
+    """The export of every month that has visits, from one pass over the tables.
+
+    Each month has its own window: a child row counts only if its date lies in
+    its visit's month. The month is therefore made a part of the visit number
+    in every table, and one export over all dates does the rest. The window of
+    ``p`` is not used; its other parameters are.
+    """
+    def in_month(rows: DataFrame, day: str) -> DataFrame:
+        return rows.withColumn("vn", F.concat(F.trunc(day, "month").cast("string"), F.lit(" "), F.col("vn")))
+
+    monthly = t.replace(
+        visits=in_month(t.visits, "vstdate"), diagnoses=in_month(t.diagnoses, "vstdate"),
+        charges=in_month(t.charges, "vstdate"), dental_events=in_month(t.dental_events, "vstdate"),
+        operations=in_month(t.operations, "begin_date_time"))
+    rows = visit_export(monthly, p.with_window(dt.date(1000, 1, 1), dt.date(9998, 12, 31)))
+    month = F.substring("hdc_date", 1, 10)
+    return rows.withColumns({
+        "start_date": month, "stop_date": F.last_day(month.cast("date")).cast("string"),
+        "hdc_date": F.expr("substring(hdc_date, 12)"),
+    })
+
+
+def facility_code(t: Sources) -> str | None:
+    """The clinic's own code: the lowest in its one-row configuration table, None if it is empty."""
+    return t.facility.agg(F.min("hospitalcode")).first()[0]

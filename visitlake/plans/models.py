@@ -91,6 +91,18 @@ def daily_visit_forecast(t: Sources, start: dt.date, end: dt.date) -> DataFrame:
         "day", F.coalesce("predicted_visits", F.lit(0.0)).cast("double").alias("predicted_visits"))
 
 
+def drug_demand_forecast(t: Sources, start: dt.date, end: dt.date) -> DataFrame:
+    """Forecast the quantity of each catalogue drug for [start, end]: its average
+    per day over all charges before ``start``, returns subtracted, times the
+    days of the period. A drug that was never charged gets 0."""
+    before = t.charges.where(F.col("vstdate") < F.lit(start))
+    demand = before.groupBy(F.col("icode").alias("_icode")).agg(F.sum("qty").alias("_qty"))
+    days = F.datediff(F.lit(start), before.agg(F.min("vstdate")).scalar())
+    predicted = F.col("_qty") * ((end - start).days + 1) / days
+    return t.drugs.select("icode").join(demand, F.col("icode") == F.col("_icode"), "left").select(
+        "icode", F.coalesce(predicted, F.lit(0.0)).cast("double").alias("predicted_qty"))
+
+
 def charge_anomaly_scores(t: Sources) -> DataFrame:
     """Score each charge line for review.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlake.functions.codes import is_diabetes, is_hypertension, normalize_code
@@ -93,14 +93,23 @@ def patient_visit_history(t: Sources) -> DataFrame:
 
 def patient_episodes(t: Sources, gap_days: int = 30) -> DataFrame:
     """Each patient's visits grouped into episodes split by gaps of more than
-    ``gap_days`` days."""
-    s = with_neighbours(_patient_visits(t), "hn", "vstdate", visit_order(), ["vstdate"])
-    starts = s.withColumn("_starts", ~F.col("has_prev") | (F.datediff("vstdate", "prev_vstdate") > gap_days))
-    numbered = running_count(starts, "hn", "vstdate", visit_order(), "_starts", "episode_no")
-    per = numbered.groupBy(F.col("hn").alias("_hn"), F.col("episode_no").alias("_ep")).agg(
-        F.min("vstdate").alias("episode_start"), F.count(F.lit(1)).cast("long").alias("episode_visits"))
-    j = numbered.join(per, (F.col("hn") == F.col("_hn")) & (F.col("episode_no") == F.col("_ep")), "inner")
-    return j.select("vn", "hn", F.col("episode_no").cast("int"), "episode_start", "episode_visits")
+    ``gap_days`` days.
+
+    Episodes depend only on the days with visits, so they are numbered over one
+    row per patient and day and joined back to the visits.
+    """
+    v = _patient_visits(t).select("vn", "hn", "vstdate")
+    by_day = Window.partitionBy("_hn").orderBy("_day")
+    episode = Window.partitionBy("_hn", "episode_no")
+    starts = F.coalesce(F.datediff("_day", F.lag("_day").over(by_day)) > gap_days, F.lit(True))
+    days = (
+        v.groupBy(F.col("hn").alias("_hn"), F.col("vstdate").alias("_day")).agg(F.count(F.lit(1)).alias("_visits"))
+        .withColumn("_starts", starts.cast("int"))
+        .withColumn("episode_no", F.sum("_starts").over(by_day).cast("int"))
+        .withColumns({"episode_start": F.min("_day").over(episode), "episode_visits": F.sum("_visits").over(episode)})
+    )
+    return v.join(days, (F.col("hn") == F.col("_hn")) & (F.col("vstdate") == F.col("_day"))).select(
+        "vn", "hn", "episode_no", "episode_start", "episode_visits")
 
 
 def patient_scheme_history(t: Sources) -> DataFrame:

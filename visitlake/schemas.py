@@ -23,6 +23,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
+    "facility": _struct(("hospitalcode", _S)),
     "visits": _struct(
         ("vn", _S), ("hn", _S), ("vstdate", _D), ("vsttime", _S), ("pttype", _S),
         ("pttypeno", _S), ("hospmain", _S), ("hospsub", _S), ("seq_id", _L), ("cc", _S),
@@ -92,7 +93,3 @@ TYPED_EXPORT_TYPES: dict[str, T.DataType] = {
     "cost": _MONEY_OUT, "price": _MONEY_OUT, "pay_price": _MONEY_OUT, "actualpay": _MONEY_OUT,
     "doctor_dm": _I, "has_dent": _I,
 }
-
-TYPED_EXPORT_SCHEMA = T.StructType([
-    T.StructField(c, TYPED_EXPORT_TYPES.get(c, _S), True) for c in EXPORT_COLUMNS
-])
