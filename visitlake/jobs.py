@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a data folder of clinic tables.
 
 Each job takes a ``SparkSession`` and the folder holding ``<table>.parquet``
-files and returns a lazy DataFrame. Window-bound jobs use the standard
+files and returns a DataFrame, lazy unless the job writes files. Window-bound jobs use the standard
 monitoring run (``MONITORING_RUN``: July 2025, facility 07801, pinned run time)
 unless other parameters are passed.
 """
