@@ -23,7 +23,7 @@ def _split_copy(spark, src, dst, parts, exclude=None):
     files written newest rows first, so older rows arrive late."""
     for name in GROWING:
         df = read_table(spark, src, name)
-        if exclude is not None and name in exclude:
+        if exclude and name in exclude:
             df = df.where(~exclude[name])
         order = F.col("last_update") if name == "charges" else F.xxhash64(*df.columns)
         df.withColumn("_b", F.ntile(parts).over(Window.orderBy(order.desc()))) \
@@ -55,20 +55,32 @@ def test_daily_totals_and_late_monitor_over_batches_and_restart(spark, tmp_path)
     assert _rows(late) == _rows(stream_charges.late_entry_counts(read_table(spark, src, "charges")))
 
 
-def test_first_diabetes_is_corrected_by_late_rows(spark, tmp_path):
-    src = data_dir("sf0.001")
-    root = str(tmp_path / "data")
-    _split_copy(spark, src, root, 3)
-    got = stream_diagnoses.diagnosis_stream_first_dm(spark, root, str(tmp_path / "s"), max_files_per_trigger=1)
+def _stop_and_resume(spark, root, run, names=GROWING):
+    """Run a stream while a third of the rows of the named tables is missing, then again with them."""
+    src, missing = data_dir("sf0.001"), F.coalesce(F.pmod(F.xxhash64("vn", "doctor"), F.lit(3)) == 0, F.lit(False))
+    by_vn = F.coalesce(F.pmod(F.xxhash64("vn"), F.lit(3)) == 0, F.lit(False))
+    late = {name: by_vn if name == "visits" else missing for name in names}
+    _split_copy(spark, src, root, 2, exclude=late)
+    first = run().count()
+    for name, rows in late.items():
+        read_table(spark, src, name).where(rows).write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+    again = run()
+    assert 0 < first <= again.count()
+    return again
+
+
+def test_first_diabetes_is_corrected_by_late_rows_and_after_a_stop(spark, tmp_path):
+    src, root = data_dir("sf0.001"), str(tmp_path / "data")
+    run = lambda: stream_diagnoses.diagnosis_stream_first_dm(spark, root, str(tmp_path / "s"), max_files_per_trigger=1)
+    got = _stop_and_resume(spark, root, run, ["diagnoses"])
     want = stream_diagnoses.first_diabetes(read_table(spark, src, "diagnoses"), read_table(spark, src, "visits"))
     assert _rows(got) == _rows(want)
 
 
-def test_export_stream_equals_batch_export(spark, tmp_path):
-    src = data_dir("sf0.001")
+def test_export_stream_equals_batch_export_after_a_stop(spark, tmp_path):
     root = str(tmp_path / "data")
-    _split_copy(spark, src, root, 3)
-    got = stream_export.visit_export_stream(spark, root, state_dir=str(tmp_path / "s"), max_files_per_trigger=1)
-    want = export.visit_export(Sources(spark, src), jobs.MONITORING_RUN)
+    got = _stop_and_resume(spark, root, lambda: stream_export.visit_export_stream(
+        spark, root, state_dir=str(tmp_path / "s"), max_files_per_trigger=1))
+    want = export.visit_export(Sources(spark, data_dir("sf0.001")), jobs.MONITORING_RUN)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)

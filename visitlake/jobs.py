@@ -19,7 +19,6 @@ from visitlake.plans import (
 )
 from visitlake.sources.state import shared_folder
 from visitlake.sources.tables import Sources
-from visitlake.sources.versioned import VersionedTable
 from visitlake.streaming import charges as stream_charges
 from visitlake.streaming import diagnoses as stream_diagnoses
 from visitlake.streaming import export as stream_export
@@ -114,16 +113,13 @@ def provider_labels(spark: SparkSession, root: str) -> DataFrame:
 def source_validation(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rule failure counts per table; failing rows go to ``quarantine_dir``
     (default: a fresh folder under the shared checkpoint folder)."""
-    t = Sources(spark, root)
-    flags = quality.validation_flags(t)
-    quality.write_quarantine(flags, quarantine_dir or shared_folder(spark, "quarantine", "validation", fresh=True))
-    return quality.validation_counts(flags)
+    return quality.source_validation(
+        Sources(spark, root), quarantine_dir or shared_folder(spark, "quarantine", "validation", fresh=True))
 
 
 def orphan_child_rows(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    t = Sources(spark, root)
-    quality.write_orphans(t, quarantine_dir or shared_folder(spark, "quarantine", "orphans", fresh=True))
-    return quality.orphan_child_rows(t)
+    return quality.orphan_child_rows(
+        Sources(spark, root), quarantine_dir or shared_folder(spark, "quarantine", "orphans", fresh=True))
 
 
 def out_of_window_children(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
@@ -315,7 +311,7 @@ def consolidate_exports(spark: SparkSession, delivery_dirs: list[str], out_dir:
 def export_upsert(spark: SparkSession, table_dir: str, delivery_dir: str) -> DataFrame:
     """Merge one delivery folder into the consolidated table at ``table_dir``."""
     new = delivery.restore_types(delivery.read_delivery(spark, delivery_dir))
-    return delivery.upsert(VersionedTable(spark, table_dir), new)
+    return delivery.upsert(delivery.consolidated_table(spark, table_dir), new)
 
 
 def export_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:

@@ -56,19 +56,3 @@ def login_dimension(t: Sources) -> DataFrame:
         )
     )
     return t.lookup("providers", dim)
-
-
-def first_person_per_patient(persons: DataFrame) -> DataFrame:
-    """One whole persons row per patient_hn: the lowest person_id.
-
-    Picking per column could pair one registration's id with another's details,
-    so the whole row is kept. The result is hash-partitioned on patient_hn, which
-    the following join on hn reuses.
-    """
-    w = Window.partitionBy("patient_hn").orderBy(F.col("person_id").asc_nulls_last())
-    return (
-        persons.where(F.col("patient_hn").isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .drop("_rank")
-    )

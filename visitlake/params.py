@@ -55,10 +55,6 @@ class RunParams:
         return out
 
 
-def month_window(year: int, month: int) -> tuple[dt.date, dt.date]:
-    return dt.date(year, month, 1), dt.date(year, month, calendar.monthrange(year, month)[1])
-
-
 # The standard monitoring run: July 2025 for facility 07801, with a pinned run
 # time and engine label so that a rerun reproduces the delivery row for row.
 MONITORING_RUN = RunParams(

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from visitlake.params import RunParams
 from visitlake.plans.export import visit_export
-from visitlake.schemas import EXPORT_COLUMNS, TYPED_EXPORT_TYPES
+from visitlake.schemas import EXPORT_COLUMNS, TYPED_EXPORT_SCHEMA, TYPED_EXPORT_TYPES
+from visitlake.sources.parts import PartTable
+from visitlake.sources.state import checkpoint_root
 from visitlake.sources.tables import Sources, stored_bytes
 from visitlake.sources.text import read_text, write_text
-from visitlake.sources.versioned import VersionedTable
 
 KEY = ("hospcode", "hdc_date")
 # Columns that describe the run rather than the visit; a new run changes them
@@ -49,6 +50,8 @@ def export_to_text_files(export: DataFrame, path: str) -> DataFrame:
     """Write the export as text by facility, read it back, and check that the
     read-back rows equal the written ones exactly."""
     spark = export.sparkSession
+    checkpoint_root(spark)
+    export = export.checkpoint()  # computed once for the writing and the check
     write_delivery(export, path)
     back = read_delivery(spark, path)
     bad = rows_differ(export.select(*EXPORT_COLUMNS), back).limit(1).count()
@@ -86,15 +89,23 @@ def consolidate(spark: SparkSession, delivery_paths: list[str]) -> DataFrame:
     return latest_per_visit(rows)
 
 
-def upsert(table: VersionedTable, delivery: DataFrame) -> DataFrame:
+def consolidated_table(spark: SparkSession, path: str) -> PartTable:
+    """The consolidated table, in parts by facility and month: visit numbers begin
+    with the year and month of the visit."""
+    month = F.concat_ws("-", F.coalesce("hospcode", F.lit("")), F.substring("hdc_date", 1, 4))
+    return PartTable(spark, path, TYPED_EXPORT_SCHEMA, month)
+
+
+def upsert(table: PartTable, delivery: DataFrame) -> DataFrame:
     """Merge a typed delivery into the table: a delivered row replaces the
     stored row of its visit unless it is older; new visits are added; visits not
-    delivered stay. Merging the same delivery again changes nothing."""
-    current = table.read()
+    delivered stay. Only the parts with delivered visits are rewritten. Merging
+    the same delivery again changes nothing."""
+    parts = table.parts_of(delivery)
+    old = table.read(parts).withColumn("_new", F.lit(0))
     new = delivery.select(*EXPORT_COLUMNS).withColumn("_new", F.lit(1))
-    if current is not None:
-        new = current.select(*EXPORT_COLUMNS).withColumn("_new", F.lit(0)).unionByName(new)
-    return table.commit(latest_per_visit(new, prefer=F.col("_new")))
+    table.replace(parts, latest_per_visit(old.unionByName(new), prefer=F.col("_new")))
+    return table.read()
 
 
 def export_diff(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Data-quality checks on the raw source tables.
 
 Each check is one pass over a table with rule flags as columns; failing rows are
-written, tagged with the rule, to a quarantine folder, and counts come from a
-single aggregate per table. Existence checks join against distinct keys, with
+written, tagged with the rule, to a quarantine folder, and counted there. Existence checks join against distinct keys, with
 NULL keys split off first so they never pile up in one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +16,9 @@ from visitlake.functions.dates import in_window, month_key
 from visitlake.functions.money import AMOUNT, line_amount
 from visitlake.functions.text import strip_separators
 from visitlake.operators.joins import known_keys, left_join_on_key
-from visitlake.operators.lookups import first_person_per_patient
 from visitlake.params import RunParams
 from visitlake.plans.charges import drug_catalogue
-from visitlake.plans.export import scheme_catalogue
+from visitlake.plans.export import scheme_catalogue, visits_with_person
 from visitlake.sources.tables import Sources
 
 
@@ -85,36 +85,27 @@ def validation_flags(t: Sources) -> dict[str, tuple[DataFrame, list[str]]]:
     return {"visits": (vf, visit_rules), "diagnoses": (df, diag_rules), "charges": (cf, charge_rules)}
 
 
-def validation_counts(flags: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    """One row per (table, rule), zero counts included."""
-    parts = []
-    for table, (df, rules) in flags.items():
-        agg = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                     *[F.count_if(F.col(r)).alias(r) for r in rules])
-        stacked = agg.select(
-            F.lit(table).alias("table_name"),
-            F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("bad_rows")) for r in rules]))
-            .alias("_r"),
-            "total_rows",
-        )
-        parts.append(stacked.select("table_name", "_r.rule", F.col("_r.bad_rows").cast("long").alias("bad_rows"),
-                                    F.col("total_rows").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def quarantine_rows(flags: dict[str, tuple[DataFrame, list[str]]], table: str) -> DataFrame:
+def quarantine_rows(flagged: DataFrame, rules: list[str]) -> DataFrame:
     """The failing rows of one table, one row per failed rule, tagged with it."""
-    df, rules = flags[table]
     failed = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in rules]), lambda x: x.isNotNull())
-    return df.select(*[c for c in df.columns if c not in rules], F.explode(failed).alias("rule"))
+    return flagged.select(*[c for c in flagged.columns if c not in rules], F.explode(failed).alias("rule"))
 
 
-def write_quarantine(flags: dict[str, tuple[DataFrame, list[str]]], path: str) -> None:
-    for table in flags:
-        quarantine_rows(flags, table).write.mode("overwrite").partitionBy("rule").parquet(f"{path}/{table}")
+def source_validation(t: Sources, path: str) -> DataFrame:
+    """Write the failing rows under ``path``, by table and rule, and return one row
+    per (table, rule), zero counts included. The failures are counted in what was
+    written, so the rules are applied once."""
+    parts = []
+    for table, (flagged, rules) in validation_flags(t).items():
+        failing = quarantine_rows(flagged, rules)
+        failing.write.mode("overwrite").partitionBy("rule").parquet(f"{path}/{table}")
+        written = t.spark.read.schema(failing.schema).parquet(f"{path}/{table}")
+        bad = written.groupBy(F.col("rule").alias("_rule")).agg(F.count(F.lit(1)).alias("bad_rows"))
+        total = t.table(table).agg(F.count(F.lit(1)).alias("total_rows"))
+        every = total.select(F.explode(F.array(*map(F.lit, rules))).alias("rule"), "total_rows")
+        parts.append(every.join(bad, F.col("rule") == F.col("_rule"), "left").select(
+            F.lit(table).alias("table_name"), "rule", F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"), "total_rows"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 CHILD_TABLES = ("diagnoses", "charges", "dental_events", "operations")
@@ -138,23 +129,18 @@ def orphan_rows(t: Sources, table: str) -> DataFrame:
     return unknown.unionByName(df.where(F.col("vn").isNull()))
 
 
-def orphan_child_rows(t: Sources) -> DataFrame:
-    """One row per (child table, vn) with orphan rows; NULL vn is one group."""
+def orphan_child_rows(t: Sources, path: str) -> DataFrame:
+    """Write the orphan rows of each child table under ``path``, and return one row
+    per (child table, vn) that has some; NULL vn is one group."""
     parts = []
     for table in CHILD_TABLES:
         rows = orphan_rows(t, table)
+        rows.write.mode("overwrite").parquet(f"{path}/{table}")
+        written = t.spark.read.schema(rows.schema).parquet(f"{path}/{table}")
         day = F.to_date("begin_date_time") if table == "operations" else F.col("vstdate")
-        parts.append(rows.groupBy("vn").agg(F.count(F.lit(1)).alias("orphan_rows"), F.min(day).alias("first_day"))
+        parts.append(written.groupBy("vn").agg(F.count(F.lit(1)).alias("orphan_rows"), F.min(day).alias("first_day"))
                      .select(F.lit(table).alias("child_table"), "vn", "orphan_rows", "first_day"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def write_orphans(t: Sources, path: str) -> None:
-    for table in CHILD_TABLES:
-        orphan_rows(t, table).write.mode("overwrite").parquet(f"{path}/{table}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def out_of_window_children(t: Sources, p: RunParams) -> DataFrame:
@@ -179,8 +165,7 @@ def out_of_window_children(t: Sources, p: RunParams) -> DataFrame:
 
 def card_number_quality(t: Sources) -> DataFrame:
     """Per raw insurance code, how visit card numbers look."""
-    persons = first_person_per_patient(t.persons).select("patient_hn", "cid")
-    v = left_join_on_key(t.visits.select("hn", "pttype", "pttypeno"), persons, "hn", "patient_hn")
+    v = visits_with_person(t.visits.select("vn", "hn", "pttype", "pttypeno"), t, "left")
     card = strip_separators("pttypeno")
     is_null = F.col("pttypeno").isNull()
     is_blank = ~is_null & (card == "")

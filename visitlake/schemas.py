@@ -93,3 +93,4 @@ TYPED_EXPORT_TYPES: dict[str, T.DataType] = {
     "cost": _MONEY_OUT, "price": _MONEY_OUT, "pay_price": _MONEY_OUT, "actualpay": _MONEY_OUT,
     "doctor_dm": _I, "has_dent": _I,
 }
+TYPED_EXPORT_SCHEMA = T.StructType([T.StructField(c, TYPED_EXPORT_TYPES.get(c, _S), True) for c in EXPORT_COLUMNS])

@@ -1,0 +1,54 @@
+"""A table kept in parts, of which an update rewrites only those it touches.
+
+Every commit has its own folder: the new contents of the touched parts, then a
+list that says for each part of the table which commit holds it. The highest
+commit with a complete list is current. Nothing is ever overwritten or deleted,
+so a job stopped at any point leaves the table as it was, and can be repeated.
+One job at a time may write.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class PartTable:
+    """``part`` says where a row belongs. Keep it coarse, such as one part per
+    facility and month: the list of parts passes through the driver."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        # Letters that file systems treat specially become '_'; parts that then coincide are stored together.
+        self.part = F.regexp_replace(F.concat(F.lit("p"), F.coalesce(part, F.lit(""))), "[^A-Za-z0-9-]", "_")
+
+    def _names(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [f.getPath().toString().removesuffix("/_SUCCESS") for f in found]
+
+    def folders(self) -> dict[str, str]:
+        """The folder that holds each part of the current table."""
+        lists = self._names("commit=*/parts/_SUCCESS")
+        return {r.part: r.folder for r in self.spark.read.parquet(max(lists)).collect()} if lists else {}
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {r.part for r in rows.select(self.part.alias("part")).distinct().collect()}
+
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The current rows, of the named parts only if given."""
+        held = [folder for part, folder in self.folders().items() if parts is None or part in parts]
+        return self.spark.read.schema(self.schema).parquet(*held) if held else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, parts: set[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of ``parts``; all other parts keep their files."""
+        number = max((int(n.rsplit("=", 1)[1]) for n in self._names("commit=*")), default=-1) + 1
+        commit = f"commit={number:08d}"
+        (rows.select(*self.schema.names).withColumn("_part", self.part).hint("rebalance", "_part")
+         .sortWithinPartitions("_part", *self.schema.names[:1]).write.partitionBy("_part").parquet(f"{self.path}/{commit}/rows"))
+        held = {p: f for p, f in self.folders().items() if p not in parts}
+        held |= {f.rsplit("_part=", 1)[1]: f for f in self._names(f"{commit}/rows/_part=*")}
+        self.spark.createDataFrame(sorted(held.items()), "part string, folder string").coalesce(1).write.parquet(f"{self.path}/{commit}/parts")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitlake.schemas import SOURCE_SCHEMAS
 from visitlake.sources.state import shared_folder
@@ -53,22 +52,14 @@ def replace_all(sink: VersionedTable) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def upsert_by_key(sink: VersionedTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """Batch writer for update-mode aggregates: changed keys replace their rows."""
+def keep_changes(folder: str) -> Callable[[DataFrame, int], None]:
+    """Batch writer for update-mode aggregates: each batch's changed rows get their own
+    folder, which the same batch replaces when it is repeated after a stop."""
     def write(df: DataFrame, batch_id: int) -> None:
-        current = sink.read()
-        if current is not None:
-            cond = [current[k].eqNullSafe(df[k]) for k in keys]
-            kept = current.join(df, cond, "left_anti")
-            df = kept.unionByName(df)
-        sink.commit(df)
+        df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
     return write
 
 
 def read_result(spark: SparkSession, sink: VersionedTable, empty_schema: str) -> DataFrame:
     out = sink.read()
     return out if out is not None else spark.createDataFrame([], empty_schema)
-
-
-def no_nulls(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())

@@ -3,7 +3,7 @@
 The stream joins the static visits table for the patient, keeps diabetes rows
 and keeps the least (date, visit number) per patient in the state store. Update
 mode emits a patient when first seen and again whenever an earlier row arrives
-late; the sink replaces that patient's row.
+late. Only these changes are written, and a patient's least one is current.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions.codes import is_diabetes, normalize_code
-from visitlake.sources.tables import read_table
-from visitlake.sources.versioned import VersionedTable
-from visitlake.streaming.common import read_result, run_available, state_folder, stream_table, upsert_by_key
+from visitlake.sources.tables import read_table, stored_bytes
+from visitlake.streaming.common import keep_changes, run_available, state_folder, stream_table
 
 
 def first_diabetes(diagnoses: DataFrame, visits: DataFrame) -> DataFrame:
@@ -29,8 +28,12 @@ def first_diabetes(diagnoses: DataFrame, visits: DataFrame) -> DataFrame:
 def diagnosis_stream_first_dm(spark: SparkSession, root: str, state_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     state = state_folder(spark, "first_diabetes", state_dir)
-    sink = VersionedTable(spark, f"{state}/result")
     stream = stream_table(spark, root, "diagnoses", max_files_per_trigger)
     run_available(first_diabetes(stream, read_table(spark, root, "visits")), state, "update",
-                  upsert_by_key(sink, ["hn"]))
-    return read_result(spark, sink, "hn string, first_dm_date date, first_vn string")
+                  keep_changes(f"{state}/changes"))
+    schema = "hn string, first_dm_date date, first_vn string"
+    if stored_bytes(spark, f"{state}/changes") is None:
+        return spark.createDataFrame([], schema)
+    first = spark.read.schema(schema).parquet(f"{state}/changes").groupBy("hn").agg(
+        F.min(F.struct("first_dm_date", "first_vn")).alias("_first"))
+    return first.select("hn", "_first.*")

@@ -1,26 +1,26 @@
 """The visit export kept current while visits and their child rows stream in.
 
 The five growing tables arrive as one unioned stream of (table, vn, row as
-JSON). Each micro-batch appends its rows to landing tables (one folder per
-batch, so a replayed batch overwrites itself), then recomputes the export rows
-of just the visits it touched with the same plan as the batch export, reading
-the landed rows of those visits and the catalogue tables. The result table
-replaces those visits' rows: a visit's row is revised whenever a child row
-arrives after it, and a visit that stops qualifying leaves the table.
+JSON). Each micro-batch adds its rows to landing tables (one folder per batch,
+so a repeated batch replaces itself, and by month of the visit number), then
+recomputes the export rows of just the visits it touched with the same plan as
+the batch export, from the landed rows of their months and the catalogue tables.
+The result is kept in parts by month, of which a batch rewrites those it touched:
+a visit's row is revised whenever a child row arrives after it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from visitlake.params import MONITORING_RUN, RunParams
 from visitlake.plans.export import visit_export
 from visitlake.schemas import EXPORT_SCHEMA, SOURCE_SCHEMAS
+from visitlake.sources.parts import PartTable
 from visitlake.sources.tables import Sources
-from visitlake.sources.versioned import VersionedTable
-from visitlake.streaming.common import read_result, run_available, state_folder, stream_table
+from visitlake.streaming.common import run_available, state_folder, stream_table
 
 STREAMED = ("visits", "diagnoses", "charges", "dental_events", "operations")
 
@@ -30,33 +30,34 @@ def _tagged(stream: DataFrame, name: str) -> DataFrame:
                          F.to_json(F.struct(*stream.columns)).alias("row"))
 
 
-def _landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    try:
-        return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{landing}/{name}")
-    except AnalysisException:
-        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
+def _month(vn: str) -> F.Column:
+    """Visit numbers begin with the year and month of the visit."""
+    return F.substring(vn, 1, 4)
 
 
-def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landing: str, sink: VersionedTable):
+def _landed(spark: SparkSession, landing: str, name: str, touched: DataFrame, months: list[str]) -> DataFrame:
+    """The landed rows of the touched visits; only their months are read."""
+    schema = StructType([*SOURCE_SCHEMAS[name].fields, StructField("_month", StringType())])
+    rows = spark.read.schema(schema).parquet(f"{landing}/{name}").where(F.col("_month").isin(months))
+    return rows.select(*SOURCE_SCHEMAS[name].names).join(touched, F.col("vn") == F.col("_touched"), "left_semi")
+
+
+def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landing: str, result: PartTable):
     catalogue = Sources(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name in STREAMED:
             rows = batch.where(F.col("table_name") == name).select(
-                F.from_json("row", SOURCE_SCHEMAS[name]).alias("r")).select("r.*")
-            rows.write.mode("overwrite").parquet(f"{landing}/{name}/batch={batch_id}")
+                F.from_json("row", SOURCE_SCHEMAS[name]).alias("r")).select("r.*").withColumn("_month", _month("vn"))
+            rows.write.mode("overwrite").partitionBy("_month").parquet(f"{landing}/{name}/batch={batch_id}")
         touched = batch.where(F.col("vn").isNotNull()).select(F.col("vn").alias("_touched")).distinct()
-        frames = {
-            name: _landed(spark, landing, name).join(touched, F.col("vn") == F.col("_touched"), "left_semi")
-            for name in STREAMED
-        }
-        fresh = visit_export(catalogue.replace(**frames), params)
-        current = sink.read()
-        if current is not None:
-            kept = current.join(touched, F.col("hdc_date") == F.col("_touched"), "left_anti")
-            fresh = kept.unionByName(fresh)
-        sink.commit(fresh)
+        months = [r.m for r in touched.select(_month("_touched").alias("m")).distinct().collect()]
+        fresh = visit_export(catalogue.replace(**{
+            name: _landed(spark, landing, name, touched, months) for name in STREAMED}), params)
+        parts = result.parts_of(touched.select(F.col("_touched").alias("hdc_date")))
+        kept = result.read(parts).join(touched, F.col("hdc_date") == F.col("_touched"), "left_anti")
+        result.replace(parts, kept.unionByName(fresh))
         batch.unpersist()
 
     return write
@@ -65,10 +66,10 @@ def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landi
 def visit_export_stream(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN,
                         state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     state = state_folder(spark, "visit_export", state_dir)
-    sink = VersionedTable(spark, f"{state}/result")
+    result = PartTable(spark, f"{state}/result", EXPORT_SCHEMA, _month("hdc_date"))
     streams = [_tagged(stream_table(spark, root, n, max_files_per_trigger), n) for n in STREAMED]
     unioned = streams[0]
     for s in streams[1:]:
         unioned = unioned.unionByName(s)
-    run_available(unioned, state, "append", export_batch_writer(spark, root, params, f"{state}/landing", sink))
-    return read_result(spark, sink, EXPORT_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " "))
+    run_available(unioned, state, "append", export_batch_writer(spark, root, params, f"{state}/landing", result))
+    return result.read()
