@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.sources.state import checkpoint_root
+
+#: Most rows of statistics that are broadcast, about 100 bytes each.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` computed and stored, and marked for broadcast if it has at most
+    ``max_rows`` rows; a larger one is left to the planner."""
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint()
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
 
 def left_join_on_key(df: DataFrame, other: DataFrame, key: str, other_key: str) -> DataFrame:
     """``df`` left-joined to ``other`` on ``df.key = other.other_key``, with rows

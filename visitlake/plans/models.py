@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions.codes import is_principal, normalize_code
-from visitlake.functions.money import line_amount
 from visitlake.functions.text import flat_complaint
+from visitlake.operators.joins import broadcast_if_small, left_join_on_key
 from visitlake.plans.charges import drug_catalogue
 from visitlake.sources.tables import Sources
 
@@ -104,34 +104,41 @@ def drug_demand_forecast(t: Sources, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def charge_anomaly_scores(t: Sources) -> DataFrame:
-    """Score each charge line for review.
-
-    qty_score: robust z-score of qty among lines of the same item (median and
-    median absolute deviation). price_score: absolute log ratio of the billed
-    amount to qty x catalogue unit price, for drug lines. rarity_score: how rare
-    the item is among all lines, as -log10 of its share. unknown_visit: 1 when the
-    line's vn belongs to no visit. anomaly_score: the largest of the first three.
+    """Score each charge line for review; the highest scores are the oddest lines.
+
+    * ``qty_score``: how far the quantity, signs aside, is from the item's usual one.
+    * ``price_score``: how far the bill is from quantity times the usual price, for
+      drugs that of the catalogue, for other items their median. A bill of nothing,
+      or of the wrong sign, counts as a hundredth of what was expected.
+    * ``item_score``: how much rarer the item is at similar visits, whose complaints
+      open with the same word, than at all visits.
+    * ``unknown_visit``: 1 if no visit has the line's number.
+
+    The first two are log ratios in units of the item's own spread, the third is a
+    log ratio; what can't be judged is NULL. ``anomaly_score`` is the largest.
     """
-    c = t.charges
-    med = c.groupBy(F.col("icode").alias("_i")).agg(
-        F.percentile_approx("qty", 0.5, 1000).alias("_med"), F.count(F.lit(1)).alias("_lines"))
-    dev = c.join(med, F.col("icode") == F.col("_i"), "left").groupBy("_i").agg(
-        F.percentile_approx(F.abs(F.col("qty") - F.col("_med")), 0.5, 1000).alias("_mad"))
-    stats = med.join(dev, "_i").withColumn("_share", F.col("_lines") / c.select(F.count(F.lit(1))).scalar())
-    j = c.join(stats, F.col("icode") == F.col("_i"), "left").join(
-        drug_catalogue(t), F.col("icode") == F.col("drug_icode"), "left")
-    visits = t.visits.select(F.col("vn").alias("_vn")).withColumn("_known", F.lit(1))
-    j = j.join(visits, F.col("vn") == F.col("_vn"), "left")
-    scale = F.greatest(F.col("_mad").cast("double") * 1.4826, F.lit(1.0))
-    qty_score = F.abs(F.col("qty") - F.col("_med")) / scale
-    expected = line_amount("qty", "unitprice").cast("double")
-    price_score = F.when((expected > 0) & (F.col("sum_price") > 0),
-                         F.abs(F.log(F.col("sum_price").cast("double") / expected)))
-    rarity = -F.log10(F.col("_share"))
-    return j.select(
-        "vn", "vstdate", "icode", "qty", "sum_price",
-        qty_score.alias("qty_score"), price_score.alias("price_score"), rarity.alias("rarity_score"),
-        F.when(F.col("_known").isNull(), 1).otherwise(0).alias("unknown_visit"),
-        F.greatest(F.coalesce(qty_score, F.lit(0.0)), F.coalesce(price_score, F.lit(0.0)),
-                   F.coalesce(rarity, F.lit(0.0)) / 4).alias("anomaly_score"),
-    )
+    opening = F.split(F.trim(F.lower(flat_complaint("cc"))), "\\s+")[0]
+    visits = t.visits.select(F.col("vn").alias("_vn"), F.coalesce(opening, F.lit("")).alias("_problem"))
+    c = left_join_on_key(t.charges.select("vn", "vstdate", "icode", "qty", "sum_price"), visits, "vn", "_vn")
+    size, price = F.abs(F.nullif("qty", F.lit(0))), F.try_divide(F.col("sum_price").cast("double"), F.col("qty"))
+    quartiles = lambda x: F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
+    items = broadcast_if_small(t.charges.select(F.col("icode").alias("_icode"), size.alias("_size"), F.when(price > 0, price).alias("_price")).groupBy("_icode").agg(
+        quartiles(F.col("_size").cast("double")).alias("_sizes"), quartiles("_price").alias("_prices"), F.count(F.lit(1)).alias("_lines")))
+    seen = c.where(F.col("_vn").isNotNull()).groupBy("_problem", "icode").agg(F.count(F.lit(1)).alias("_seen"))
+    lines = seen.groupBy("_problem").agg(F.sum("_seen").alias("_all"))
+    seen = broadcast_if_small(seen.join(lines, "_problem").select(F.col("_problem").alias("_p"), F.col("icode").alias("_i"), "_seen", "_all"))
+    j = (c.join(items, F.col("icode") == F.col("_icode"), "left")
+         .join(drug_catalogue(t), F.col("icode") == F.col("drug_icode"), "left")
+         .join(seen, (F.col("_problem") == F.col("_p")) & (F.col("icode") == F.col("_i")), "left"))
+    at_least = lambda x, low: F.when(x.isNotNull(), F.greatest(x, F.lit(low)))
+    spread = lambda q: F.greatest(F.log(F.try_divide(q[2], q[0])), F.lit(0.5))
+    usual = F.coalesce(F.nullif(F.col("unitprice").cast("double"), F.lit(0.0)), F.col("_prices")[1])
+    ratio = at_least(F.try_divide(F.col("sum_price").cast("double"), F.col("qty") * usual), 0.01)
+    expected = F.col("_all") * F.col("_lines") / t.charges.select(F.count(F.lit(1))).scalar()
+    scores = {
+        "qty_score": F.abs(F.log(size / F.col("_sizes")[1])) / spread(F.col("_sizes")),
+        "price_score": F.abs(F.log(ratio)) / F.when(F.col("unitprice") > 0, 0.5).otherwise(spread(F.col("_prices"))),
+        "item_score": at_least(F.log((expected + 1) / F.col("_seen")), 0.0),
+    }
+    return j.withColumns(scores).select("vn", "vstdate", "icode", "qty", "sum_price", *scores, F.isnull("_vn").cast("int").alias("unknown_visit"),
+                    F.coalesce(F.greatest(*scores), F.lit(0.0)).alias("anomaly_score"))
