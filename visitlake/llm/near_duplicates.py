@@ -33,7 +33,7 @@ from visitlake.operators.components import connected_components
 BANDS, ROWS = 20, 3
 #: Agreement of signatures, five standard deviations under that expected at similarity 0.8.
 AGREE = 0.54
-#: Larger buckets are chained whole.
+#: Documents of larger buckets are all linked to the bucket's first, without meeting in one task.
 MOST_COMPARED = 4096
 #: Documents and shingles in a block of sets that are compared with each other.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1_500_000
@@ -138,7 +138,7 @@ def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         head = np.repeat(new, size)
         far = (marks == marks[head]).sum(1) < need
         for start, n in zip(new[size > 1], size[size > 1], strict=True):
-            if n > 2 and n <= MOST_COMPARED and far[start:start + n].any():
+            if n > 2 and far[start:start + n].any():
                 own = marks[start:start + n]
                 head[start:start + n] = start + chains(n, lambda i, others, own=own: (own[others] == own[i]).sum(1) >= need)
             elif n == 2 and far[start + 1]:
@@ -206,7 +206,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     unique = settle(sketches.where("same IS NOT NULL").groupBy("n_shingles", "same").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks")))
     buckets = unique.select("doc_id", "marks", F.explode("bands").alias("band"))
-    near = connected_components(buckets.repartition("band").sortWithinPartitions("band").mapInArrow(candidate_links, f"a {kind}, b {kind}"))
+    large = settle(buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where(F.col("n") > MOST_COMPARED))
+    whole = buckets.join(large, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    buckets = buckets.join(large, "band", "left_anti")
+    near = connected_components(whole.unionAll(
+        buckets.repartition("band").sortWithinPartitions("band").mapInArrow(candidate_links, f"a {kind}, b {kind}")))
 
     members = near.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = members.unionAll(near.select("component", "component").distinct()).join(unique.select("doc_id", "n_shingles"), "doc_id")
