@@ -35,6 +35,8 @@ BANDS, ROWS = 20, 3
 AGREE = 0.54
 #: Documents of larger buckets are all linked to the bucket's first, without meeting in one task.
 MOST_COMPARED = 4096
+#: Most large buckets that are broadcast, about 50 bytes each.
+MAX_BROADCAST_BUCKETS = 500_000
 #: Documents and shingles in a block of sets that are compared with each other.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1_500_000
 
@@ -207,6 +209,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks")))
     buckets = unique.select("doc_id", "marks", F.explode("bands").alias("band"))
     large = settle(buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where(F.col("n") > MOST_COMPARED))
+    if large.count() <= MAX_BROADCAST_BUCKETS:
+        large = F.broadcast(large)  # else all buckets would be shuffled once more
     whole = buckets.join(large, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     buckets = buckets.join(large, "band", "left_anti")
     near = connected_components(whole.unionAll(
