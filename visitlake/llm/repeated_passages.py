@@ -12,6 +12,10 @@
 
 A document is read only by the shards whose phrases it has, so the work grows
 with the text and not with text times passages.
+
+A phrase that stands between ever other words, such as a short footer, has too
+many different stretches for one task. Its windows are counted one by one
+across the cluster instead, and those that occur at least twice are cut.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +37,10 @@ from visitlake.llm.near_duplicates import by_group
 PHRASE = 8
 #: Most passages in one automaton; each takes about 15 KB.
 AUTOMATON_PASSAGES = 2000
+#: The windows of phrases with more different stretches are counted one by one.
+MOST_STRETCHES = 4096
+#: Most recurring windows of such phrases that are broadcast, about 50 bytes each.
+MAX_BROADCAST_WINDOWS = 500_000
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,23 +52,30 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def cut_windows(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each piece of a text column that has windows: its first row, the first word of each row, the fingerprints of
+    words and phrases, the smallest phrase of each run of ``width`` words, the row of each word, and which runs are windows
+    because they lie in one row."""
+    for row, data, rows in slices(texts):
+        begin, end, first = words(data, rows)
+        if len(begin) < width:
+            continue
+        word = fingerprints(data, begin, end)
+        phrase = runs(word, PHRASE)
+        least = smallest(phrase, width - PHRASE + 1)
+        of = np.repeat(np.arange(len(rows) - 1), np.diff(first))
+        at = np.flatnonzero(of[:len(least)] == of[width - 1:])
+        if len(at):
+            yield row, first, word, phrase, least, of, at
+
+
 def find_phrases(width: int):
     """For each row the phrases of its windows: first window, number of windows, ``times``, 2 where the phrase may occur
     twice there, so that some of these windows can be equal, and a fingerprint of the ``stretch`` of words."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("row").to_numpy()
-            for row, data, rows in slices(batch.column("text")):
-                begin, end, first = words(data, rows)
-                if len(begin) < width:
-                    continue
-                word = fingerprints(data, begin, end)
-                phrase = runs(word, PHRASE)
-                least = smallest(phrase, width - PHRASE + 1)
-                of = np.repeat(np.arange(len(rows) - 1), np.diff(first))
-                at = np.flatnonzero(of[:len(least)] == of[width - 1:])
-                if not len(at):
-                    continue
+            for row, first, word, phrase, least, of, at in cut_windows(batch.column("text"), width):
                 new = np.flatnonzero(np.concatenate([[True], (least[at[1:]] != least[at[:-1]]) | (np.diff(at) != 1)]))
                 start, doc, n = at[new], of[at[new]], np.diff(np.concatenate([new, [len(at)]]))
                 order = np.argsort(phrase, kind="stable")
@@ -73,6 +89,21 @@ def find_phrases(width: int):
     return find
 
 
+def find_windows(width: int, phrases: Broadcast[np.ndarray]):
+    """The windows of some ``phrases`` (sorted): fingerprint, row and first word."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = phrases.value
+        for batch in batches:
+            ids = batch.column("row").to_numpy()
+            for row, first, word, _, least, of, at in cut_windows(batch.column("text"), width):
+                own = least[at].astype(np.int64)
+                at = at[known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own]
+                yield pa.RecordBatch.from_arrays([pa.array(runs(word, width)[at].astype(np.int64)), pa.array(ids[row + of[at]]),
+                                                  pa.array((at - first[of[at]]).astype(np.int32))], ["window", "row", "from"])
+
+    return find
+
+
 def cut_stretches(width: int):
     """The words of all windows that share a recurring phrase, from one place of each different stretch."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +178,16 @@ def locate(width: int):
     return find
 
 
+def recurring_windows(texts: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
+    """``row``, ``from`` and ``to`` of each window that has a phrase of ``crowded`` and occurs at least twice."""
+    phrases = texts.sparkSession.sparkContext.broadcast(np.sort(crowded.toArrow().column("phrase").to_numpy()))
+    windows = texts.select("row", "text").mapInArrow(find_windows(width, phrases), "window long, row long, `from` int")
+    recurring = settle(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"))
+    if recurring.count() <= MAX_BROADCAST_WINDOWS:
+        recurring = F.broadcast(recurring)
+    return windows.join(recurring, "window").select("row", "from", (F.col("from") + width).alias("to"))
+
+
 def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left of every row, its words joined by one space.
 
@@ -158,15 +199,21 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     phrases = texts.select("row", "text").mapInArrow(find_phrases(width), "phrase long, row long, start int, n int, times int, stretch long")
-    recurring = settle(phrases.groupBy("phrase").agg(F.sum("times").alias("times")).where("times > 1").select("phrase"))
-    places = settle(phrases.drop("times").join(recurring, "phrase"))
-
-    different = places.groupBy("phrase", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
+    recurring = settle(phrases.groupBy("phrase").agg(F.sum("times").alias("times"), F.count("*").alias("places")).where("times > 1")
+                       .select("phrase", (F.col("places") > MOST_STRETCHES).alias("often")))
+    places = settle(phrases.drop("times").join(recurring.select("phrase"), "phrase"))
+    often = F.broadcast(recurring.where("often").select("phrase"))  # one in thousands of places at most
+    crowded = settle(places.join(often, "phrase").groupBy("phrase").agg(F.count_distinct("stretch").alias("n"))
+                     .where(F.col("n") > MOST_STRETCHES).select("phrase"))
+
+    different = places.join(F.broadcast(crowded), "phrase", "left_anti").groupBy("phrase", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
     different = different.groupBy("at.row").agg(F.collect_list(F.struct("phrase", "stretch", "copies", "at.start", "at.n")).alias("places"))
     sent = texts.join(different, "row").mapInArrow(cut_stretches(width), "phrase long, stretch long, copies long, words binary")
     found = sent.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(locate(width), "phrase long, stretch long, `from` int, `to` int")
-    ranges = (found.join(places, ["phrase", "stretch"])
-              .groupBy("row").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("ranges")))
+    ranges = found.join(places, ["phrase", "stretch"]).select("row", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+    if not crowded.isEmpty():
+        ranges = ranges.unionAll(recurring_windows(texts, crowded, width))
+    ranges = ranges.groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
