@@ -9,7 +9,7 @@ weights found are normalised by the length of the text.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -99,11 +99,12 @@ def sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return some.select("text", "toxic")
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, share: float = 0.02, contrast: float = 3.0) -> Lexicon:
+def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, contrast: float = 3.0, certainty: float = 2.33) -> Lexicon:
     """Build the lexicon from labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1).
 
-    An entry must occur in ``share`` of the toxic documents and three at least,
-    and its log-odds must reach ``contrast``. ``max_rows`` bounds the documents
+    An entry must occur in three toxic documents at least, its log-odds must
+    reach ``contrast``, and they must lie ``certainty`` standard errors above 0,
+    so a rare word enters if its evidence is clear. ``max_rows`` bounds the documents
     of either label that are looked at; what reaches the driver is bounded by
     it too. Without toxic documents the lexicon is empty.
     """
@@ -128,14 +129,19 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, share: float
         return {w[:k] for w in set(folded.split()) for k in range(3, min(len(w), 12) + 1)}
 
     telling = (F.col("bad") + 0.5) / (bad + 1) >= (F.col("good") + 0.5) / (good + 1) * float(np.exp(contrast))
-    frequent = counted(beginnings).where((F.col("bad") >= max(3, share * bad)) & telling).collect()
+    log_odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
+    clear = log_odds > certainty * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
+    found = counted(beginnings).where((F.col("bad") >= 3) & telling & clear).collect()
     kept: dict[str, tuple[int, int]] = {}
-    for entry, a, b in sorted(frequent, key=lambda r: (-len(r[0]), r[0])):  # the longest that loses few documents
-        longer = [e for e in kept if e.startswith(entry)]
+    under: dict[str, set[str]] = defaultdict(set)  # the kept entries that begin with each key
+    for entry, a, b in sorted(found, key=lambda r: (-len(r[0]), r[0])):  # the longest that loses few documents
+        longer = under[entry] & kept.keys()
         if all(kept[e][0] < 0.9 * a for e in longer):
             for e in longer:
                 del kept[e]
             kept[entry] = a, b
+            for k in range(3, len(entry) + 1):
+                under[entry[:k]].add(entry)
     weights = {e: float(odds(a, b)) for e, (a, b) in kept.items()}
 
     matcher = Lexicon(weights).matcher()
