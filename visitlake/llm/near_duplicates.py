@@ -10,8 +10,10 @@ bring similar documents together.
 2. Within each band bucket, documents whose signatures agree well enough are
    chained; the chains' components are candidate groups. This only has to be
    generous: groups may be too large, never too small.
-3. Each group's full sets are compared exactly, large groups in pairs of
-   blocks, and the confirmed links give the classes.
+3. Each group's full sets are compared exactly, and the confirmed links give
+   the classes. Large groups are compared in blocks, each together with a few
+   representatives of the group, which join the blocks' classes. Only documents
+   outside the group's largest class then meet all other blocks.
 
 A link at the threshold is missed with probability under 1e-5. What leaves a
 task is a chain of links, never all pairs.
@@ -23,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.llm.arrays import LOWER_BYTE, fingerprints, mix, runs, slices, sums, words
@@ -39,6 +41,8 @@ MOST_COMPARED = 4096
 MAX_BROADCAST_BUCKETS = 500_000
 #: Documents and shingles in a block of sets that are compared with each other.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1_500_000
+#: Documents of a large group that every block of it is compared with.
+REPRESENTATIVES = 4
 
 
 def shingle_sets(data: np.ndarray, rows: np.ndarray, width: int) -> list[np.ndarray]:
@@ -194,6 +198,28 @@ def confirmed_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return confirm
 
 
+def n_blocks(docs: Column, shingles: Column, part: float = 1.0) -> Column:
+    """How many blocks, of ``part`` of the full size, so many documents and shingles need."""
+    return F.greatest(F.ceil(docs / (BLOCK_DOCS * part)), F.ceil(shingles / (BLOCK_SHINGLES * part))).cast("int")
+
+
+def unsettled_tasks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``task`` for the comparisons that are left in large groups (``members``: ``doc_id``, ``group``,
+    ``n_shingles``): each document outside its group's largest class with all others. Within that class none is needed."""
+    known = members.join(classes, members["doc_id"] == classes["node"], "left").select(
+        "doc_id", "group", "n_shingles", F.coalesce("component", "doc_id").alias("class"))
+    sizes = known.groupBy("group", "class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    sizes = sizes.groupBy("group").agg(F.max(F.struct("n", "s", "class")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    sizes = sizes.where("n > main.n").select("group", F.col("main.class").alias("main"), n_blocks(F.col("main.n"), F.col("main.s"), 0.5).alias("inner"),
+                                             n_blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s"), 0.5).alias("outer"))
+    # Blocks of other documents are numbered from 0, those of the largest class from -1 downwards.
+    inside, place = F.col("class") == F.col("main"), lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    met = known.join(sizes, "group").withColumn("own", F.when(inside, -1 - place("inner")).otherwise(place("outer")))
+    others = F.sequence(F.when(inside, F.lit(0)).otherwise(-F.col("inner")), F.col("outer") - 1)
+    return (met.select("doc_id", "group", "own", F.explode(others).alias("other"))
+            .select("doc_id", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The ``doc_id`` of every row with ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -218,10 +244,12 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     members = near.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = members.unionAll(near.select("component", "component").distinct()).join(unique.select("doc_id", "n_shingles"), "doc_id")
-    blocks = members.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    tasks = members.join(blocks, "group").select("doc_id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    tasks = tasks.select("doc_id", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+    blocks = members.groupBy("group").agg(n_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"), F.array(
+        *(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(REPRESENTATIVES))).alias("known"))
+    members = members.join(blocks, "group")
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    met = F.when(F.array_contains("known", F.col("doc_id")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    tasks = members.select("doc_id", "group", F.explode(met).alias("block")).select("doc_id", F.xxhash64("group", "block").alias("task"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,10 +257,15 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
                 found = pa.array([s.tobytes() for s in shingle_sets(data, rows, width)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, len(found)) for c in ("doc_id", "tasks")), found], ["doc_id", "tasks", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(tasks.groupBy("doc_id").agg(F.collect_list("task").alias("tasks")), "doc_id")
-    full = texts.mapInArrow(sets, f"doc_id {kind}, tasks array<long>, shingles binary").select("doc_id", "shingles", F.explode("tasks").alias("task"))
-    links = full.repartition("task").sortWithinPartitions("task").mapInArrow(confirmed_links(percent), f"a {kind}, b {kind}")
-    classes = connected_components(links)
+    def compare(tasks: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", "text").join(tasks.groupBy("doc_id").agg(F.collect_list("task").alias("tasks")), "doc_id")
+        full = texts.mapInArrow(sets, f"doc_id {kind}, tasks array<long>, shingles binary").select("doc_id", "shingles", F.explode("tasks").alias("task"))
+        return full.repartition("task").sortWithinPartitions("task").mapInArrow(confirmed_links(percent), f"a {kind}, b {kind}")
+
+    classes = connected_components(compare(tasks))
+    left = settle(unsettled_tasks(members.where("blocks > 1").select("doc_id", "group", "n_shingles"), classes))
+    if not left.isEmpty():
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(compare(left)))
 
     named = settle(unique.select("same", "n_shingles", "doc_id").join(classes, unique["doc_id"] == classes["node"], "left")
                    .select("same", F.col("n_shingles").alias("_n"), F.coalesce("component", "doc_id").alias("component_id")))
