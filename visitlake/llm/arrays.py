@@ -38,6 +38,8 @@ LOWER_BYTE = BYTE.copy()
 LOWER_BYTE[65:91] = BYTE[97:123]
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+#: Bytes between terms: all of ASCII but letters and digits.
+IS_MARK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,9 +59,9 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         row = end
 
 
-def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, rows: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last-plus-one byte of each word, and the first word of each row (with the end of the last)."""
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     starts, ends = inside.copy(), inside.copy()
     if len(data):
         starts[1:] &= ~inside[:-1]

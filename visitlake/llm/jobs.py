@@ -6,10 +6,13 @@ conversation, with digests of texts and spans in place of the texts themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import chat_windows, decontamination, host_rules, languages, mixing, near_duplicates, quality_classifier, repeated_passages, secrets, toxicity
+from visitlake.llm import (byte_pairs, chat_windows, decontamination, host_rules, languages, manifest, mixing, near_duplicates, quality_classifier,
+                           ranked_search, repeated_passages, secrets, toxicity)
 from visitlake.llm.columns import count_words, settle
 from visitlake.sources.tables import table_path
 
@@ -96,3 +99,26 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that occur elsewhere too."""
     left = repeated_passages.remove_repeats(read(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def manifest_check(published: DataFrame, received: DataFrame) -> DataFrame:
+    """Whether each document received is the one published, with its digests and that of its proof."""
+    found = manifest.verify(received, manifest.publish(published))
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of tokens of every document, with digests of the tokens and of the text decoded from them.
+
+    ``vocabulary`` is a file of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = byte_pairs.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    back = byte_pairs.decode_tokens(byte_pairs.encode_texts(read(spark, folder, "documents"), ranks), ranks)
+    return back.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
