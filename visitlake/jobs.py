@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.params import DATA_SPAN, MONITORING_RUN, RunParams
 from visitlake.plans import (
-    approx, charges, delivery, diagnoses, export, models, patients, procedures, quality, surveillance, utilization,
+    approx, charges, delivery, diagnoses, dispensing, export, illness, models, patients, procedures, quality, registrations, sharing,
+    surveillance, utilization,
 )
 from visitlake.sources.state import shared_folder
 from visitlake.sources.tables import Sources
 from visitlake.streaming import charges as stream_charges
 from visitlake.streaming import diagnoses as stream_diagnoses
 from visitlake.streaming import export as stream_export
+from visitlake.streaming import surges as stream_surges
 
 
 def diagnosis_rollup(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN) -> DataFrame:
@@ -238,6 +240,32 @@ def person_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     return patients.person_duplicate_clusters(Sources(spark, root))
 
 
+def cost_of_illness(spark: SparkSession, root: str) -> DataFrame:
+    return illness.cost_of_illness(Sources(spark, root))
+
+
+def disease_progressions(spark: SparkSession, root: str) -> DataFrame:
+    return illness.disease_progressions(Sources(spark, root))
+
+
+def mistyped_national_ids(persons: DataFrame) -> DataFrame:
+    return registrations.mistyped_national_ids(persons)
+
+
+# Dispensing -------------------------------------------------------------------
+
+def drug_regimens(spark: SparkSession, root: str) -> DataFrame:
+    return dispensing.drug_regimens(Sources(spark, root))
+
+
+def overlapping_supplies(spark: SparkSession, root: str) -> DataFrame:
+    return dispensing.overlapping_supplies(Sources(spark, root))
+
+
+def drug_price_shifts(t: Sources) -> DataFrame:
+    return dispensing.drug_price_shifts(t)
+
+
 # Approximate statistics and sampling -------------------------------------------
 
 def visit_cost_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -248,6 +276,14 @@ def distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx.distinct_patients_approx(Sources(spark, root))
 
 
+def patients_any_period(spark: SparkSession, root: str, summaries_dir: str | None = None) -> DataFrame:
+    """Store a summary of patients per month under ``summaries_dir`` (default: a fresh
+    folder under the shared checkpoint folder) and answer every period from these."""
+    t, path = Sources(spark, root), summaries_dir or shared_folder(spark, "patient_summaries", fresh=True)
+    registrations.store_patient_summaries(t, path)
+    return registrations.patients_any_period(t, path)
+
+
 def heavy_hitter_items_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_hitter_items_approx(Sources(spark, root))
 
@@ -319,6 +355,16 @@ def export_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
     return delivery.export_diff(delivery.read_delivery(spark, old_dir), delivery.read_delivery(spark, new_dir))
 
 
+def standard_service_files(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN, out_dir: str | None = None) -> DataFrame:
+    """Write the statutory diagnosis, drug and procedure files under ``out_dir``
+    (default: a fresh folder under the shared checkpoint folder)."""
+    return sharing.standard_service_files(Sources(spark, root), params, out_dir or shared_folder(spark, "service_files", fresh=True))
+
+
+def research_release(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    return sharing.research_release(Sources(spark, root), secret)
+
+
 # Streams ----------------------------------------------------------------------
 
 def charges_stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -336,3 +382,7 @@ def diagnosis_stream_first_dm(spark: SparkSession, root: str, state_dir: str | N
 def visit_export_stream(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN,
                         state_dir: str | None = None) -> DataFrame:
     return stream_export.visit_export_stream(spark, root, params, state_dir)
+
+
+def drug_surge_alerts_live(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    return stream_surges.drug_surge_alerts_live(spark, root, state_dir)
