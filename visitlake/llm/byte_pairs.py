@@ -17,6 +17,7 @@ import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -29,8 +30,8 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern always cuts before a lone space between words, so that texts can be cut there first, and words be remembered.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
-#: Words, and pairs of tokens, that a worker remembers; words of over 64 characters are not remembered.
-REMEMBERED = 1 << 19
+#: Words, pieces of them, and pairs of tokens that a worker remembers; nothing of over 64 characters is remembered.
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,8 +72,9 @@ class Splitter:
             pattern = pattern.replace(rf"\p{{{kind}}}", f"[{own}]")
         self.exact = regex.compile(pattern, regex.V1)
 
-    def __call__(self, text: str) -> list[str]:
-        return (self.plain if self.odd.isdisjoint(text) else self.exact).findall(text)
+    def fitting(self, text: str) -> regex.Pattern:
+        """The pattern that cuts ``text`` and parts of it rightly; the plain one is faster."""
+        return self.plain if self.odd.isdisjoint(text) else self.exact
 
 
 class Encoder:
@@ -88,6 +90,7 @@ class Encoder:
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.words: dict[str, list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
         self.beginning: dict[int, int] = {}
@@ -125,13 +128,13 @@ class Encoder:
             self.beginning[token] = next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), -1)
         return self.beginning[token]
 
-    def apart(self, a: int, b: int) -> bool:
+    def apart(self, pair: tuple[int, int]) -> bool:
         """``fit``, remembered."""
-        known = self.pairs.get((a, b))
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            known = self.pairs[a, b] = self.fit(self.token[a], self.token[b])
+            known = self.pairs[pair] = self.fit(self.token[pair[0]], self.token[pair[1]])
         return known
 
     def encode(self, piece: str) -> list[int]:
@@ -141,17 +144,19 @@ class Encoder:
             return [self.ranks[data]]
         text = data.decode("latin-1")
         tokens = [rank for _, rank in self.automaton.iter_long(text)]
-        return tokens if all(map(self.apart, tokens, tokens[1:])) else self.backtrack(text)
+        for i, pair in enumerate(pairwise(tokens)):
+            if not self.apart(pair):
+                return self.backtrack(text, tokens[:i + 1], tokens[i + 1])
+        return tokens
 
-    def backtrack(self, text: str) -> list[int]:
-        """The tokens of a piece, whose bytes are given as characters, where not all of the longest tokens fit."""
+    def backtrack(self, text: str, out: list[int], token: int) -> list[int]:
+        """The tokens of a piece, whose bytes are given as characters, when ``token`` doesn't fit after those in ``out``."""
         size, longest = self.size, self.automaton.iter_long
-        out: list[int] = []
         closed: set[int] = set()  # places that no fitting token ends at
-        at, token = 0, next(longest(text))[1]
+        at = sum(size[t] for t in out)
         while True:
             end = at + size[token]
-            if end not in closed and (not out or self.apart(out[-1], token)):
+            if end not in closed and (not out or self.apart((out[-1], token))):
                 out.append(token)
                 if end == len(text):
                     return out
@@ -166,15 +171,24 @@ class Encoder:
 
     def __call__(self, text: str) -> list[int]:
         out: list[int] = []
+        words, pieces, cut = self.words, self.pieces, self.split.fitting(text).findall
         for word in WORD_START.split(text):
-            tokens = self.words.get(word)
+            tokens = words.get(word)
             if tokens is None:
-                tokens = [t for piece in self.split(word) for t in self.encode(piece)]
+                tokens = []
+                for piece in cut(word):
+                    own = pieces.get(piece)
+                    if own is None:
+                        own = self.encode(piece)
+                        if len(piece) <= 64:
+                            pieces[piece] = own
+                    tokens += own
                 if len(word) <= 64:
-                    if len(self.words) >= REMEMBERED:
-                        self.words.clear()
-                    self.words[word] = tokens
+                    words[word] = tokens
             out += tokens
+        for known in (words, pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
         return out
 
 
