@@ -1,8 +1,9 @@
 """Remove passages that repeat across or within documents.
 
-1. Each window of ``width`` words is represented by the smallest fingerprint of
-   the short phrases in it. Neighbouring windows mostly share it, so a document
-   has few, and equal windows always have the same.
+1. Each window of ``width`` words is recognised by a phrase of over half its
+   words. Its core is the eight words with the smallest fingerprint; from there
+   it reaches to the side with more words. Neighbouring windows mostly share it,
+   so a document has few phrases, and equal windows always have the same.
 2. Where a phrase recurs, the words around it go to the phrase's shard. There,
    windows that occur at least twice are confirmed as recurring passages.
 3. The shard's passages are compiled into Aho-Corasick automata of bounded size
@@ -32,59 +33,61 @@ from pyspark.sql import functions as F
 from visitlake.llm.arrays import fingerprints, runs, slices, stretches, words
 from visitlake.llm.columns import settle
 from visitlake.llm.near_duplicates import by_group
+from visitlake.operators.joins import broadcast_if_small
 
-#: Words of the phrases that windows are recognised by.
+#: Words in the core of the phrases that windows are recognised by.
 PHRASE = 8
 #: Most passages in one automaton; each takes about 15 KB.
 AUTOMATON_PASSAGES = 2000
 #: The windows of phrases with more different stretches are counted one by one.
 MOST_STRETCHES = 4096
-#: Most recurring windows of such phrases that are broadcast, about 50 bytes each.
+#: Most of such phrases, or of their recurring windows, that are broadcast at once, about 50 bytes each.
 MAX_BROADCAST_WINDOWS = 500_000
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` neighbours."""
-    done = 1
+    """Where the minimum of every ``width`` neighbours is, the first one if there are several."""
+    at, done = np.arange(len(values)), 1
     while done < width:
         step = min(done, width - done)
-        values, done = np.minimum(values[:-step], values[step:]), done + step
-    return values
+        left, right = at[:-step], at[step:]
+        at, done = np.where(values[right] < values[left], right, left), done + step
+    return at
 
 
-def cut_windows(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each piece of a text column that has windows: its first row, the first word of each row, the fingerprints of
-    words and phrases, the smallest phrase of each run of ``width`` words, the row of each word, and which runs are windows
-    because they lie in one row."""
+def phrase_length(width: int) -> int:
+    """Words of a window's phrase: its core and half of the other words, all from the same side."""
+    return PHRASE + (width - PHRASE + 1) // 2
+
+
+def cut_windows(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each piece of a text column that has windows of ``width`` words: its first row, the first word of each row, the
+    fingerprints of words, the row of each word, the first word of each window, and where the window's phrase begins."""
+    half = phrase_length(width) - PHRASE
     for row, data, rows in slices(texts):
         begin, end, first = words(data, rows)
         if len(begin) < width:
             continue
         word = fingerprints(data, begin, end)
-        phrase = runs(word, PHRASE)
-        least = smallest(phrase, width - PHRASE + 1)
+        least = smallest(runs(word, PHRASE), width - PHRASE + 1)
         of = np.repeat(np.arange(len(rows) - 1), np.diff(first))
         at = np.flatnonzero(of[:len(least)] == of[width - 1:])
         if len(at):
-            yield row, first, word, phrase, least, of, at
+            core = least[at]
+            yield row, first, word, of, at, np.where(core - at >= half, core - half, core)
 
 
 def find_phrases(width: int):
-    """For each row the phrases of its windows: first window, number of windows, ``times``, 2 where the phrase may occur
-    twice there, so that some of these windows can be equal, and a fingerprint of the ``stretch`` of words."""
+    """For each row the phrases of its windows: first window, number of windows, and a fingerprint of the ``stretch`` of words."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("row").to_numpy()
-            for row, first, word, phrase, least, of, at in cut_windows(batch.column("text"), width):
-                new = np.flatnonzero(np.concatenate([[True], (least[at[1:]] != least[at[:-1]]) | (np.diff(at) != 1)]))
+            for row, first, word, of, at, place in cut_windows(batch.column("text"), width):
+                new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (np.diff(at) != 1)]))
                 start, doc, n = at[new], of[at[new]], np.diff(np.concatenate([new, [len(at)]]))
-                order = np.argsort(phrase, kind="stable")
-                close = (phrase[order[1:]] == phrase[order[:-1]]) & (np.diff(order) < 2 * width)
-                twice = (n > width - PHRASE) | np.isin(least[start], phrase[order[1:][close]])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    least[start].astype(np.int64), ids[row + doc], (start - first[doc]).astype(np.int32), n.astype(np.int32),
-                    1 + twice.astype(np.int32), stretches(word, start, start + n + width - 1).astype(np.int64))],
-                    ["phrase", "row", "start", "n", "times", "stretch"])
+                    runs(word, phrase_length(width))[place[new]].astype(np.int64), ids[row + doc], (start - first[doc]).astype(np.int32), n.astype(np.int32),
+                    stretches(word, start, start + n + width - 1).astype(np.int64))], ["phrase", "row", "start", "n", "stretch"])
 
     return find
 
@@ -95,8 +98,8 @@ def find_windows(width: int, phrases: Broadcast[np.ndarray]):
         known = phrases.value
         for batch in batches:
             ids = batch.column("row").to_numpy()
-            for row, first, word, _, least, of, at in cut_windows(batch.column("text"), width):
-                own = least[at].astype(np.int64)
+            for row, first, word, of, at, place in cut_windows(batch.column("text"), width):
+                own = runs(word, phrase_length(width))[place].astype(np.int64)
                 at = at[known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own]
                 yield pa.RecordBatch.from_arrays([pa.array(runs(word, width)[at].astype(np.int64)), pa.array(ids[row + of[at]]),
                                                   pa.array((at - first[of[at]]).astype(np.int32))], ["window", "row", "from"])
@@ -180,12 +183,15 @@ def locate(width: int):
 
 def recurring_windows(texts: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
     """``row``, ``from`` and ``to`` of each window that has a phrase of ``crowded`` and occurs at least twice."""
-    phrases = texts.sparkSession.sparkContext.broadcast(np.sort(crowded.toArrow().column("phrase").to_numpy()))
-    windows = texts.select("row", "text").mapInArrow(find_windows(width, phrases), "window long, row long, `from` int")
-    recurring = settle(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"))
-    if recurring.count() <= MAX_BROADCAST_WINDOWS:
-        recurring = F.broadcast(recurring)
-    return windows.join(recurring, "window").select("row", "from", (F.col("from") + width).alias("to"))
+    found, blocks = None, -(-crowded.count() // MAX_BROADCAST_WINDOWS)
+    for block in range(blocks):
+        own = crowded.where(F.pmod("phrase", F.lit(blocks)) == block).toArrow().column("phrase").to_numpy()
+        phrases = texts.sparkSession.sparkContext.broadcast(np.sort(own))
+        windows = texts.select("row", "text").mapInArrow(find_windows(width, phrases), "window long, row long, `from` int")
+        recurring = broadcast_if_small(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), MAX_BROADCAST_WINDOWS)
+        ranges = windows.join(recurring, "window").select("row", "from", (F.col("from") + width).alias("to"))
+        found = ranges if found is None else found.unionAll(ranges)
+    return found
 
 
 def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
@@ -198,15 +204,15 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    phrases = texts.select("row", "text").mapInArrow(find_phrases(width), "phrase long, row long, start int, n int, times int, stretch long")
-    recurring = settle(phrases.groupBy("phrase").agg(F.sum("times").alias("times"), F.count("*").alias("places")).where("times > 1")
+    phrases = texts.select("row", "text").mapInArrow(find_phrases(width), "phrase long, row long, start int, n int, stretch long")
+    recurring = settle(phrases.groupBy("phrase").agg(F.count("*").alias("places")).where("places > 1")
                        .select("phrase", (F.col("places") > MOST_STRETCHES).alias("often")))
-    places = settle(phrases.drop("times").join(recurring.select("phrase"), "phrase"))
-    often = F.broadcast(recurring.where("often").select("phrase"))  # one in thousands of places at most
+    places = settle(phrases.join(recurring.select("phrase"), "phrase"))
+    often = broadcast_if_small(recurring.where("often").select("phrase"))
     crowded = settle(places.join(often, "phrase").groupBy("phrase").agg(F.count_distinct("stretch").alias("n"))
                      .where(F.col("n") > MOST_STRETCHES).select("phrase"))
 
-    different = places.join(F.broadcast(crowded), "phrase", "left_anti").groupBy("phrase", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
+    different = places.join(broadcast_if_small(crowded), "phrase", "left_anti").groupBy("phrase", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
     different = different.groupBy("at.row").agg(F.collect_list(F.struct("phrase", "stretch", "copies", "at.start", "at.n")).alias("places"))
     sent = texts.join(different, "row").mapInArrow(cut_stretches(width), "phrase long, stretch long, copies long, words binary")
     found = sent.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(locate(width), "phrase long, stretch long, `from` int, `to` int")
