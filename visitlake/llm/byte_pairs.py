@@ -204,7 +204,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                tokens = [np.array(encoder(t.as_py() or ""), np.int32) for t in part.column("text")]
+                tokens = [np.array(encoder(text or ""), np.int32) for text in part.column("text").to_pylist()]
                 cuts = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(tokens)))], ["doc_id", "tokens"])
 
@@ -218,7 +218,10 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value
         for batch in batches:
-            data = [b"".join([token[i] for i in t.as_py()]) if t.is_valid else None for t in batch.column("tokens")]
+            own = batch.column("tokens").fill_null([])
+            ids, cuts = own.flatten().to_pylist(), np.cumsum([0, *own.value_lengths().to_pylist()]).tolist()
+            data = [b"".join([token[i] for i in ids[a:b]]) if known else None
+                    for a, b, known in zip(cuts[:-1], cuts[1:], batch.column("tokens").is_valid().to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
