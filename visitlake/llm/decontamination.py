@@ -29,20 +29,20 @@ def normal_words(text: Column) -> Column:
 
 
 def windows_of(words: Column, width: int) -> Column:
-    """``at``, ``first`` word and ``key``, a fingerprint of all words, for each run of ``width`` words."""
+    """``at``, ``width``, ``first`` word and ``key``, a fingerprint of all words, for each run of ``width`` words."""
     window = lambda w: F.transform(F.slice(w, 1, F.size(w) - width + 1), lambda x, i: F.struct(
-        i.alias("at"), x.alias("first"), F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))).alias("key")))
-    return F.when(F.size(words) >= width, window(words)).otherwise(F.array().cast("array<struct<at:int,first:string,key:bigint>>"))
+        i.alias("at"), F.lit(width).alias("width"), x.alias("first"), F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))).alias("key")))
+    return F.when(F.size(words) >= width, window(words)).otherwise(F.array().cast("array<struct<at:int,width:int,first:string,key:bigint>>"))
 
 
 def benchmark_windows(items: DataFrame, width: int) -> DataFrame:
-    """``first``, ``key``, the number of words ``_width`` and the ``_items`` of each different window. An item of fewer
+    """``first``, ``key``, the number of words ``width`` and the ``_items`` of each different window. An item of fewer
     words than ``width`` is one window; an item without words has none."""
     words = items.select(F.col("item_id").cast("string").alias("item_id"), normal_words(F.col("text")).alias("w"))
     cut = F.concat(*(F.when(F.size("w") == n, windows_of(F.col("w"), n)).otherwise(F.array()) for n in range(1, width)),
                    windows_of(F.col("w"), width))
-    return (words.select("item_id", F.least(F.size("w"), F.lit(width)).alias("_width"), F.explode(cut).alias("_at"))
-            .groupBy("_at.first", "_at.key", "_width").agg(F.collect_set("item_id").alias("_items")))
+    return (words.select("item_id", F.explode(cut).alias("_at"))
+            .groupBy("_at.first", "_at.key", "_at.width").agg(F.collect_set("item_id").alias("_items")))
 
 
 def leaks(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
@@ -52,18 +52,15 @@ def leaks(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     Windows are looked up by the fingerprint of their words and verified by their first word and width.
     """
     known = settle(benchmark_windows(items, width))
-    sizes = {r["_width"]: r["n"] for r in known.groupBy("_width").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["width"]: r["n"] for r in known.groupBy("width").agg(F.count("*").alias("n")).collect()}
     if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
         known = F.broadcast(known)
     scanned = docs.select("doc_id", F.xxhash64("text").alias("_text"), normal_words(F.col("text")).alias("_words"))
-    cut = lambda n: bind(F.col("_words"), lambda w: windows_of(w, n))
-    found = None
-    for n in sorted(sizes) or [width]:
-        # The outer form adds no test for empty arrays, which would cut all windows twice.
-        own = (scanned.select("doc_id", "_text", cut(n).alias("_all")).select("doc_id", "_text", F.explode_outer("_all").alias("_at"))
-               .select("doc_id", "_text", "_at.*").join(known.where(F.col("_width") == n), ["key", "first"]))
-        found = own if found is None else found.unionAll(own)
-    found = found.groupBy("doc_id", "_text").agg(F.collect_set(F.struct("at", F.col("_width").alias("width"))).alias("hits"),
+    every = lambda w: F.concat(*(windows_of(w, n) for n in sorted(sizes) or [width]))
+    # The outer form adds no test for empty arrays, which would cut all windows twice.
+    found = (scanned.select("doc_id", "_text", bind(F.col("_words"), every).alias("_all")).select("doc_id", "_text", F.explode_outer("_all").alias("_at"))
+             .select("doc_id", "_text", "_at.*").join(known, ["key", "first", "width"]))
+    found = found.groupBy("doc_id", "_text").agg(F.collect_set(F.struct("at", "width")).alias("hits"),
                                                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("item_ids"))
     inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["width"] - 1)))
     return found.withColumn("n_hit", F.size(F.array_distinct(inside)).cast("long"))
@@ -72,11 +69,12 @@ def leaks(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
-    Null and empty texts have no words. Repeated rows each get their own result.
+    Null and empty texts have no words. Repeated rows, and rows without ``doc_id``, each get their own result.
     An empty benchmark contaminates nothing.
     """
     counted = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.size(raw_words(F.col("text"))).cast("long").alias("n_words"))
-    return (counted.join(leaks(docs, items, width), ["doc_id", "_text"], "left")
+    found = leaks(docs, items, width).withColumnsRenamed({"doc_id": "_doc", "_text": "_own"})
+    return (counted.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_own")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     F.isnotnull("n_hit").alias("contaminated")))
@@ -85,4 +83,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> Da
 def remove_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """The rows of ``docs`` whose text has no benchmark window, with their columns."""
     found = leaks(docs, items, width).select(F.col("doc_id").alias("_doc"), "_text")
-    return docs.join(found, (docs["doc_id"] == found["_doc"]) & (F.xxhash64(docs["text"]) == found["_text"]), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_text"]), "left_anti")
