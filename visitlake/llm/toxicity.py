@@ -9,9 +9,11 @@ weights found are normalised by the length of the text.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -68,7 +70,10 @@ def hits(matcher: ahocorasick.Automaton, folded: str) -> list[tuple[int, float]]
         else:
             start = end - length + 1
             found[start] = max(weight, found.get(start, weight))
-    return [(s, w) for s, w in found.items() if not any(a <= s < b for a, b in excused)]
+    excused.sort()
+    begins, ends = [a for a, _ in excused], list(accumulate((b for _, b in excused), max))
+    inside = lambda s: (k := bisect_right(begins, s)) > 0 and s < ends[k - 1]
+    return [(s, w) for s, w in found.items() if not inside(s)]
 
 
 def measures(matcher: ahocorasick.Automaton, text: str | None) -> tuple[int, float, float]:
@@ -94,8 +99,8 @@ def sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     words = F.split(F.coalesce("text", F.lit("")), " ")
     least = bind(words, lambda w: F.array(*(F.array_min(run(k, w)) for k in range(4))))
     some = some.select("text", "toxic", least.alias("k")).select("text", "toxic", *(F.col("k")[k].alias(f"k{k}") for k in range(4)))
-    for k in range(4):
-        some = some.dropDuplicates([f"k{k}"])
+    for k in range(4):  # the one that stays doesn't depend on the order of rows
+        some = some.groupBy(F.col(f"k{k}").alias("same")).agg(F.min_by(F.struct(*some.columns), F.xxhash64("text", "toxic")).alias("one")).select("one.*")
     return some.select("text", "toxic")
 
 
