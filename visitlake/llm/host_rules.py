@@ -41,8 +41,8 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` of the whole
-    text. A null text measures 0 throughout."""
+    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` with a word, ``n_dup_lines`` and
+    ``n_repeat_words`` of the whole text. A null text measures 0 throughout."""
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.trim(body, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE_CLASS}]+"))
@@ -52,9 +52,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": count_words(body),
         "word_chars": length(F.regexp_replace(body, f"[{SPACE_CLASS}]+", "")),
         "n_symbols": length(body) - length(F.regexp_replace(body, "[#*$%&|<>]+", "")),
-        "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "_lines": bind(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"))),
         "n_repeat_words": repeated_words(words),
-    })
+    }).withColumns({"n_lines": F.col("_lines.n"), "n_dup_lines": F.col("_lines.again")}).drop("_lines")
 
 
 def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
@@ -64,7 +64,7 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     where the hosts differ no more than chance explains, it weighs as much as
     all documents of a host together.
     """
-    soft = (F.col("base_failed") | (F.col("n_symbols") * 10 > F.col("word_chars")) | (F.col("n_dup_lines") * 3 > F.col("n_words"))
+    soft = (F.col("base_failed") | (F.col("n_symbols") * 10 > F.col("word_chars")) | (F.col("n_dup_lines") * 3 > F.col("n_lines"))
             | ~F.try_divide("word_chars", "n_words").between(2, 15))
     hosts = measured.groupBy(F.xxhash64(host).alias("_key"), F.col(host).alias("_host")).agg(
         F.count("*").alias("n_docs"), F.sum(F.coalesce(soft, F.lit(True)).cast("long")).alias("n_failed"))
@@ -88,7 +88,7 @@ def judge(docs: DataFrame, host: str = "source", keep: tuple[str, ...] = ("doc_i
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measured = settle(measure(docs.select(*keep, F.col(host).alias("_host"), "text"))
-                      .withColumn("base_failed", failed).select(*keep, "_host", *names, "base_failed"))
+                      .withColumn("base_failed", failed).select(*keep, "_host", *names, "n_lines", "base_failed"))
     verdicts = host_verdicts(measured, "_host").drop("_host", "n_docs", "n_failed")
     return (measured.withColumn("_key", F.xxhash64("_host")).join(verdicts, "_key", "left")
             .select(*keep, *names, "base_failed", (~F.col("base_failed") & F.col("host_kept")).alias("kept"), "host_rate"))
