@@ -71,8 +71,9 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, smoothing: float = 0.5) ->
     return LanguageModel(languages, np.log(p / p.sum(1, keepdims=True)).astype(np.float32))
 
 
-def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float, most: int, rounds: int) -> np.ndarray:
-    """Language proportions of each document, from its words' likelihoods (words by languages)."""
+def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float, rounds: int) -> np.ndarray:
+    """Language proportions of each document, from its words' likelihoods (words by languages). Languages are added until
+    the next one isn't worth its cost."""
     n, langs = np.diff(first), likelihood.shape[1]
     size, of = np.maximum(n, 1)[:, None], np.repeat(np.arange(len(n)), n)
 
@@ -84,17 +85,19 @@ def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float, most: in
 
     whole, _ = climb(np.full((len(n), langs), 1 / langs, np.float32), rounds)
     rank = np.argsort(np.argsort(-whole, axis=1, kind="stable"), axis=1)
-    best, cost = whole, np.full(len(n), np.inf)
-    for k in range(1, min(langs, most) + 1):
+    best, cost, better = whole, np.full(len(n), np.inf), np.ones(len(n), bool)
+    for k in range(1, langs + 1):
         chosen = np.where(rank < k, whole + 1e-6, 0).astype(np.float32)
         parts, fit = climb(chosen / chosen.sum(1, keepdims=True), 0 if k == 1 else rounds // 2)
         now = -2 * fit + penalty * k * np.log(size[:, 0] + 1)
-        better = now < cost
+        better &= now < cost
+        if not better.any():
+            break
         best, cost = np.where(better[:, None], parts, best), np.where(better, now, cost)
     return best
 
 
-def predict(docs: DataFrame, model: LanguageModel, penalty: float = 2.0, most: int = 4, rounds: int = 6) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, penalty: float = 2.0, rounds: int = 6) -> DataFrame:
     """The ``doc_id`` of every row with ``lang_pred``, ``score`` (its part of the words, 0 to 1) and ``languages``,
     the number of languages in the text.
 
@@ -119,7 +122,7 @@ def predict(docs: DataFrame, model: LanguageModel, penalty: float = 2.0, most: i
                     value[blank] = 0
                     each[:, k] = np.add.reduceat(value, begin)
                 likelihood = np.exp(np.maximum(each - each.max(1, keepdims=True), -30))
-                parts = mixtures(likelihood, first, penalty, most, rounds)
+                parts = mixtures(likelihood, first, penalty, rounds)
                 at = slice(row, row + len(rows) - 1)
                 best[at], score[at], several[at] = parts.argmax(1), parts.max(1), (parts > 0).sum(1)
             none = ~np.array(batch.column("has_letter"), bool)
