@@ -9,7 +9,9 @@ bring similar documents together.
    as much as one document.
 2. Within each band bucket, documents whose signatures agree well enough are
    chained; the chains' components are candidate groups. This only has to be
-   generous: groups may be too large, never too small.
+   generous: groups may be too large, never too small. Pages that merely share
+   a notice or a menu can fill a bucket too. Documents of such a bucket are
+   dealt again by longer bands, which few unlike documents share.
 3. Each group's full sets are compared exactly, and the confirmed links give
    the classes. Large groups are compared in blocks, each together with a few
    representatives of the group, which join the blocks' classes. Only documents
@@ -32,11 +34,17 @@ from visitlake.llm.arrays import LOWER_BYTE, fingerprints, mix, runs, slices, su
 from visitlake.llm.columns import settle
 from visitlake.operators.components import connected_components
 
+#: Coordinates of a signature. Two bits of each are kept to compare documents by.
+COORDINATES = 256
 BANDS, ROWS = 20, 3
-#: Agreement of signatures, five standard deviations under that expected at similarity 0.8.
-AGREE = 0.54
-#: Documents of larger buckets are all linked to the bucket's first, without meeting in one task.
+#: Bands for the documents of large buckets of unlike texts; 0.8 ** 6 in each, so all miss a link with probability 3e-6.
+LONG_BANDS, LONG_ROWS = 42, 6
+#: Equal bit pairs of two signatures, five standard deviations under those expected at similarity 0.8.
+AGREE = 189
+#: Larger buckets don't meet in one task: documents like the bucket's first are linked to it, others are dealt again.
 MOST_COMPARED = 4096
+#: How often documents of large buckets are dealt again, each time by one more long band.
+MOST_DEALS = 4
 #: Most large buckets that are broadcast, about 50 bytes each.
 MAX_BROADCAST_BUCKETS = 500_000
 #: Documents and shingles in a block of sets that are compared with each other.
@@ -57,8 +65,8 @@ def shingle_sets(data: np.ndarray, rows: np.ndarray, width: int) -> list[np.ndar
 def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Circulant MinHash coordinates (coordinates by documents) of non-empty sets that begin at ``first``."""
     place = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((BANDS * ROWS, len(first)), np.uint32)
-    for k in range(BANDS * ROWS):
+    out = np.empty((COORDINATES, len(first)), np.uint32)
+    for k in range(COORDINATES):
         x = place + np.uint32(k)
         x ^= x >> np.uint32(16)
         x *= np.uint32(0x85EBCA6B)
@@ -69,9 +77,30 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """A number for each document and band (documents by bands), equal where all ``rows`` coordinates of the band are."""
+    band = np.zeros((bands, found.shape[1]), np.uint64)
+    for k in range(rows):
+        band = mix(band * np.uint64(31) + found[k:bands * rows:rows] + np.arange(bands, dtype=np.uint64)[:, None])
+    return band.T.astype(np.int64)
+
+
+def bit_pairs(found: np.ndarray) -> np.ndarray:
+    """The lowest two bits of each coordinate, four to a byte (documents by bytes)."""
+    low = (found & np.uint32(3)).astype(np.uint8).reshape(COORDINATES // 4, 4, found.shape[1])
+    return np.ascontiguousarray((low[:, 0] | low[:, 1] << 2 | low[:, 2] << 4 | low[:, 3] << 6).T)
+
+
+def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether signatures (rows of 64-bit numbers) have at least ``AGREE`` equal bit pairs."""
+    other = a ^ b
+    other = (other | other >> np.uint64(1)) & np.uint64(0x5555555555555555)
+    return COORDINATES - np.bitwise_count(other).sum(-1, dtype=np.int64) >= AGREE
+
+
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``bands`` and ``marks`` (a byte of each coordinate).
-    Texts without words have no ``same``, bands or marks."""
+    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``bands``, ``long_bands`` and ``marks`` (two bits of each
+    coordinate). Texts without words have only the first two."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, rows in slices(batch.column("text")):
@@ -80,20 +109,18 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                 full, first = np.flatnonzero(n), np.concatenate([[0], np.cumsum(n)])
                 every = np.concatenate(sets)
                 same = np.column_stack([sums(mix(every + np.uint64(k)), first) for k in (1, 2)])
-                found = signatures(every, first[full]) if len(full) else np.zeros((BANDS * ROWS, 0), np.uint32)
-                band = np.zeros((BANDS, len(full)), np.uint64)
-                for k in range(ROWS):
-                    band = mix(band * np.uint64(31) + found[k::ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None])
-                marks, bands = np.ascontiguousarray(found.T.astype(np.uint8)), band.T.astype(np.int64)
+                found = signatures(every, first[full]) if len(full) else np.zeros((COORDINATES, 0), np.uint32)
+                bands, long_bands, marks = band_keys(found, BANDS, ROWS), band_keys(found, LONG_BANDS, LONG_ROWS), bit_pairs(found)
                 at = {int(i): k for k, i in enumerate(full)}
-                own = lambda value: [value(at[i], i) if i in at else None for i in range(len(sets))]
+                own = lambda value, kind: pa.array([value(at[i], i) if i in at else None for i in range(len(sets))], kind)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sets)), pa.array(n, pa.int64()), pa.array(own(lambda k, i: same[i].tobytes()), pa.binary()),
-                     pa.array(own(lambda k, i: bands[k]), pa.list_(pa.int64())), pa.array(own(lambda k, i: marks[k].tobytes()), pa.binary())],
-                    ["doc_id", "n_shingles", "same", "bands", "marks"])
+                    [batch.column("doc_id").slice(row, len(sets)), pa.array(n, pa.int64()), own(lambda k, i: same[i].tobytes(), pa.binary()),
+                     own(lambda k, i: bands[k], pa.list_(pa.int64())), own(lambda k, i: long_bands[k], pa.list_(pa.int64())),
+                     own(lambda k, i: marks[k].tobytes(), pa.binary())],
+                    ["doc_id", "n_shingles", "same", "bands", "long_bands", "marks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, n_shingles long, same binary, bands array<long>, marks binary")
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, n_shingles long, same binary, bands array<long>, long_bands array<long>, marks binary")
 
 
 def by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -135,24 +162,66 @@ def chains(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarra
 
 def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of documents that agree well enough, within each bucket; batches are sorted by ``band``."""
-    need = int(np.ceil(AGREE * BANDS * ROWS))
     for table in by_group(batches, "band"):
         band, ids = table["band"].to_numpy(), table["doc_id"].combine_chunks()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(band), -1)
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64).reshape(len(band), -1)
         new = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
         size = np.diff(np.concatenate([new, [len(band)]]))
         head = np.repeat(new, size)
-        far = (marks == marks[head]).sum(1) < need
+        far = ~agree(marks, marks[head])
         for start, n in zip(new[size > 1], size[size > 1], strict=True):
             if n > 2 and far[start:start + n].any():
                 own = marks[start:start + n]
-                head[start:start + n] = start + chains(n, lambda i, others, own=own: (own[others] == own[i]).sum(1) >= need)
+                head[start:start + n] = start + chains(n, lambda i, others, own=own: agree(own[others], own[i]))
             elif n == 2 and far[start + 1]:
                 head[start + 1] = start + 1
         linked = np.flatnonzero(head != np.arange(len(head)))
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(head[linked]))], ["a", "b"])
 
 
+def split_buckets(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``buckets`` (``doc_id``, ``marks``, ``band``, ``cut``) of up to ``MOST_COMPARED`` documents, and the members of
+    larger ones with the bucket's first document ``head`` and whether they are ``like`` it."""
+    large = settle(buckets.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "marks")).alias("head")).where(F.col("n") > MOST_COMPARED))
+    if large.count() <= MAX_BROADCAST_BUCKETS:
+        large = F.broadcast(large)  # else all buckets would be shuffled once more
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("marks", "other"))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "band", "cut", "head")), pa.array(agree(a, b))],
+                                                 ["doc_id", "band", "cut", "head", "like"])
+
+    kind = buckets.schema["doc_id"].dataType.simpleString()
+    members = buckets.join(large, "band").select("doc_id", "band", "cut", "marks", F.col("head.doc_id").alias("head"), F.col("head.marks").alias("other"))
+    return (buckets.join(large, "band", "left_anti").select("doc_id", "marks", "band"),
+            members.mapInArrow(compare, f"doc_id {kind}, band long, cut array<long>, head {kind}, like boolean"))
+
+
+def candidates(unique: DataFrame, kind: str) -> DataFrame:
+    """Links ``a``, ``b`` that hold all near-duplicates together, and few other documents."""
+    chain = lambda buckets: buckets.repartition("band").sortWithinPartitions("band").mapInArrow(candidate_links, f"a {kind}, b {kind}")
+    link = lambda members: members.select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    # ``cut`` holds the long bands that a bucket's documents share.
+    small, members = split_buckets(unique.select("doc_id", "marks", F.explode("bands").alias("band"), F.array().cast("array<long>").alias("cut")))
+    links = chain(small)
+    for _ in range(MOST_DEALS):
+        members = settle(members)
+        links = links.unionAll(link(members.where("like")))
+        # A bucket of documents that are all like its first one is done; one with others may hide further groups.
+        mixed = members.where("NOT like").select("band").distinct()
+        again = settle(members.join(mixed, "band", "left_semi").select("doc_id", "cut").distinct())
+        if again.isEmpty():
+            return links
+        dealt = again.join(unique, "doc_id").select("doc_id", "marks", "cut", F.explode(F.array_except("long_bands", "cut")).alias("next"))
+        dealt = dealt.withColumn("cut", F.array_sort(F.array_append("cut", F.col("next"))))
+        small, members = split_buckets(dealt.select("doc_id", "marks", F.xxhash64("cut").alias("band"), "cut"))
+        links = links.unionAll(chain(small))
+    # What still fills a bucket is linked without comparison: too large a group costs time, but loses no link.
+    return links.unionAll(link(members))
+
+
 def common(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two sets share. Rare shingles are counted by their pairs, frequent ones by a matrix product."""
     m = len(sets)
@@ -232,15 +301,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketches = settle(sketch(docs, width))
     unique = settle(sketches.where("same IS NOT NULL").groupBy("n_shingles", "same").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks")))
-    buckets = unique.select("doc_id", "marks", F.explode("bands").alias("band"))
-    large = settle(buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where(F.col("n") > MOST_COMPARED))
-    if large.count() <= MAX_BROADCAST_BUCKETS:
-        large = F.broadcast(large)  # else all buckets would be shuffled once more
-    whole = buckets.join(large, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    buckets = buckets.join(large, "band", "left_anti")
-    near = connected_components(whole.unionAll(
-        buckets.repartition("band").sortWithinPartitions("band").mapInArrow(candidate_links, f"a {kind}, b {kind}")))
+        F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("bands", "long_bands", "marks"))))
+    near = connected_components(candidates(unique, kind))
 
     members = near.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = members.unionAll(near.select("component", "component").distinct()).join(unique.select("doc_id", "n_shingles"), "doc_id")
@@ -275,6 +337,15 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates: the rows of ``docs`` that ``group_near_duplicates`` keeps."""
-    found = group_near_duplicates(docs, width, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the rows of ``docs`` that ``group_near_duplicates`` keeps.
+
+    Rows without ``doc_id`` are told apart by their texts. They go if they are near-duplicates of
+    another row, and of those with equal texts one stays, null and blank texts included.
+    """
+    kind, own = docs.schema["doc_id"].dataType, F.xxhash64("text")
+    # Numbers from 2**62 and words after all letters: ids given here come after those of the table.
+    given = F.concat(F.lit("\U0010FFFF"), own.cast("string")) if kind.simpleString() == "string" else own.bitwiseAND(2**62 - 1) + F.lit(2**62)
+    named = docs.withColumn("_id", F.coalesce("doc_id", given))
+    found = group_near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), width, percent).where("NOT kept")
+    rest = named.join(found.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti")
+    return rest.where("doc_id IS NOT NULL").unionAll(rest.where("doc_id IS NULL").dropDuplicates(["_id"])).select(*docs.columns)
