@@ -9,7 +9,6 @@ from visitlake.params import DATA_SPAN
 from visitlake.plans import delivery, export
 from visitlake.schemas import EXPORT_COLUMNS, TYPED_EXPORT_SCHEMA
 from visitlake.sources.tables import Sources
-from visitlake.sources.versioned import VersionedTable
 
 # Values that a delimited text format must keep apart; all invented.
 ODD_VALUES = [None, "", " ", '"', ",", "\t", "|", "ไทย ข้อความ", "\\", 'a"b', "007", "x\ny", "  lead", "\\N"]
@@ -48,11 +47,11 @@ def test_consolidate_upsert_and_diff(spark, tmp_path):
     merged = delivery.consolidate(spark, [str(tmp_path / "A"), str(tmp_path / "B"), str(tmp_path / "A")])
     got = {r.hdc_date: r.export_stamp for r in merged.collect()}
     assert got == {"V1": dt.datetime(2025, 9, 1, 9), "V2": dt.datetime(2025, 9, 1, 9)}
-    table = delivery.consolidated_table(spark, str(tmp_path / "table"))
+    table = str(tmp_path / "table")
     typed = lambda p: delivery.restore_types(delivery.read_delivery(spark, p))
-    delivery.upsert(table, typed(str(tmp_path / "A")))
-    once = sorted(map(tuple, delivery.upsert(table, typed(str(tmp_path / "B"))).collect()), key=str)
-    twice = sorted(map(tuple, delivery.upsert(table, typed(str(tmp_path / "B"))).collect()), key=str)
+    delivery.upsert(spark, table, typed(str(tmp_path / "A")))
+    once = sorted(map(tuple, delivery.upsert(spark, table, typed(str(tmp_path / "B"))).collect()), key=str)
+    twice = sorted(map(tuple, delivery.upsert(spark, table, typed(str(tmp_path / "B"))).collect()), key=str)
     assert once == twice == sorted(map(tuple, merged.collect()), key=str)
     diff = {r.hdc_date: (r.change, r.changed_columns) for r in delivery.export_diff(
         delivery.read_delivery(spark, str(tmp_path / "A")), delivery.read_delivery(spark, str(tmp_path / "B"))).collect()}
@@ -102,38 +101,32 @@ def test_column_profile_counts(spark):
     assert c.max_length == max(len(v) for v in ODD_VALUES if v)
 
 
-def test_a_stopped_commit_leaves_the_version_before(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "stopped"))
-    table.commit(spark.range(3))
-    # Made-up remains of a commit that was stopped before it was complete.
-    (tmp_path / "stopped" / "v=00000001").mkdir()
-    (tmp_path / "stopped" / "v=00000001" / "part-00000.parquet").write_bytes(b"half")
-    assert table.current_version() == 0 and table.read().count() == 3
-    assert table.commit(spark.range(5)).count() == 5
-    assert table.current_version() == 2 and table.read().count() == 5
-
-
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
+def test_a_merge_adds_only_to_the_folders_it_touches(spark, tmp_path):
     # Made-up typed rows: visit number, facility, day of the run, complaint.
     def rows(*some):
         made = [(vn, h, dt.datetime(2025, 8, day), cc) for vn, h, day, cc in some]
         df = spark.createDataFrame(made, "hdc_date string, hospcode string, export_stamp timestamp_ntz, chiefcomp string")
         return df.select(*(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TYPED_EXPORT_SCHEMA))
 
-    folder = tmp_path / "parts"
-    table = delivery.consolidated_table(spark, str(folder))
-    now = lambda: {(r.hdc_date, r.hospcode): r.chiefcomp for r in table.read().collect()}
-    delivery.upsert(table, rows(("680701a", "07801", 5, "old"), ("680801a", "07801", 5, "old"), ("680701a", "07802", 5, "old"), ("680701b", None, 5, "x")))
-    before, files = table.folders(), {p: p.stat().st_mtime_ns for p in folder.rglob("*") if p.is_file()}
-    delivery.upsert(table, rows(("680701a", "07801", 6, None), ("680701c", "07801", 6, "new"), ("680801a", "07801", 4, "late")))
+    folder = tmp_path / "table"
+    merge = lambda *some: delivery.upsert(spark, str(folder), rows(*some))
+    now = lambda: {(r.hdc_date, r.hospcode): r.chiefcomp for r in delivery.consolidated_table(spark, str(folder)).collect()}
+    stored = lambda: {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+    merge(("680701a", "07801", 5, "old"), ("680801a", "07801", 5, "old"), ("680701a", "07802", 5, "old"), ("680701b", None, 5, "x"))
+    files = stored()
+    newer = [("680701a", "07801", 6, None), ("680701c", "07801", 6, "new"), ("680801a", "07801", 4, "late")]
+    merge(*newer)
     want = {("680701a", "07801"): None, ("680701c", "07801"): "new", ("680801a", "07801"): "old", ("680701a", "07802"): "old", ("680701b", None): "x"}
     assert now() == want
-    assert {p for p, f in table.folders().items() if before[p] == f} == {"p07802-6807", "p-6807"}
-    assert files.items() <= {p: p.stat().st_mtime_ns for p in folder.rglob("*") if p.is_file()}.items()
-    # Made-up remains of merges that were stopped before their rows, and before their list of parts, were complete.
-    (folder / "commit=00000002" / "rows").mkdir(parents=True)
-    (folder / "commit=00000003" / "parts").mkdir(parents=True)
-    (folder / "commit=00000003" / "parts" / "part-00000.parquet").write_bytes(b"half")
+    assert files.items() <= stored().items()
+    assert {"/".join(p.parts[-3:-1]) for p in stored().keys() - files.keys()} == {"_facility=07801/_month=6807", "_facility=07801/_month=6808"}
+    # Made-up remains of a merge that was stopped: some rows are stored, others are not yet in place.
+    merge(newer[0])
+    unfinished = folder / "_temporary" / "0" / "_temporary" / "attempt_0"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-00000.parquet").write_bytes(b"half")
+    assert now() == want
+    merge(*newer)
     assert now() == want
-    delivery.upsert(table, rows(("680701c", "07801", 7, "newer")))
-    assert now() == want | {("680701c", "07801"): "newer"}
+    merge(("680701c", "07801", 6, "corrected"))
+    assert now() == want | {("680701c", "07801"): "corrected"}

@@ -347,7 +347,7 @@ def consolidate_exports(spark: SparkSession, delivery_dirs: list[str], out_dir:
 def export_upsert(spark: SparkSession, table_dir: str, delivery_dir: str) -> DataFrame:
     """Merge one delivery folder into the consolidated table at ``table_dir``."""
     new = delivery.restore_types(delivery.read_delivery(spark, delivery_dir))
-    return delivery.upsert(delivery.consolidated_table(spark, table_dir), new)
+    return delivery.upsert(spark, table_dir, new)
 
 
 def export_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:

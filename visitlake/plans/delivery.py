@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from visitlake.params import RunParams
 from visitlake.plans.export import visit_export
 from visitlake.schemas import EXPORT_COLUMNS, TYPED_EXPORT_SCHEMA, TYPED_EXPORT_TYPES
-from visitlake.sources.parts import PartTable
 from visitlake.sources.state import checkpoint_root
 from visitlake.sources.tables import Sources, stored_bytes
 from visitlake.sources.text import read_text, write_text
@@ -89,23 +89,26 @@ def consolidate(spark: SparkSession, delivery_paths: list[str]) -> DataFrame:
     return latest_per_visit(rows)
 
 
-def consolidated_table(spark: SparkSession, path: str) -> PartTable:
-    """The consolidated table, in parts by facility and month: visit numbers begin
-    with the year and month of the visit."""
-    month = F.concat_ws("-", F.coalesce("hospcode", F.lit("")), F.substring("hdc_date", 1, 4))
-    return PartTable(spark, path, TYPED_EXPORT_SCHEMA, month)
+def consolidated_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``upsert`` keeps at ``path``: of each visit the latest row, of equally late ones the last merged."""
+    schema = StructType([*TYPED_EXPORT_SCHEMA.fields, StructField("_merged", TimestampType())])
+    return latest_per_visit(spark.read.schema(schema).parquet(path), prefer=F.col("_merged"))
 
 
-def upsert(table: PartTable, delivery: DataFrame) -> DataFrame:
+def upsert(spark: SparkSession, path: str, delivery: DataFrame) -> DataFrame:
     """Merge a typed delivery into the table: a delivered row replaces the
     stored row of its visit unless it is older; new visits are added; visits not
-    delivered stay. Only the parts with delivered visits are rewritten. Merging
-    the same delivery again changes nothing."""
-    parts = table.parts_of(delivery)
-    old = table.read(parts).withColumn("_new", F.lit(0))
-    new = delivery.select(*EXPORT_COLUMNS).withColumn("_new", F.lit(1))
-    table.replace(parts, latest_per_visit(old.unionByName(new), prefer=F.col("_new")))
-    return table.read()
+    delivered stay.
+
+    The rows are added to the folders of their facility and month (visit numbers
+    begin with year and month), and older rows of a visit give way when the table
+    is read. So no stored file changes, a merge that was stopped can be repeated,
+    and merging the same delivery again changes nothing.
+    """
+    folders = {"_facility": F.col("hospcode"), "_month": F.substring("hdc_date", 1, 4)}
+    rows = delivery.select(*EXPORT_COLUMNS).withColumns({"_merged": F.current_timestamp(), **folders})
+    rows.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(path)
+    return consolidated_table(spark, path)
 
 
 def export_diff(a: DataFrame, b: DataFrame) -> DataFrame:

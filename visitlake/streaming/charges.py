@@ -3,7 +3,8 @@
 Both are stateful streaming aggregates without a watermark: the state holds one
 row per service day, which grows by one row a day, so no late line is ever
 dropped. The state store is checkpointed, so a restart resumes from the last
-committed batch and counts every line exactly once.
+committed batch and counts every line exactly once. Each batch writes only the
+days that it changed.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions.money import AMOUNT
-from visitlake.sources.versioned import VersionedTable
-from visitlake.streaming.common import read_result, replace_all, run_available, state_folder, stream_table
+from visitlake.streaming.common import keep_changes, latest, read_changes, run_available, state_folder, stream_table
 
 
 def daily_totals(charges: DataFrame) -> DataFrame:
@@ -26,10 +26,9 @@ def daily_totals(charges: DataFrame) -> DataFrame:
 def charges_stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     state = state_folder(spark, "charges_daily_totals", state_dir)
-    sink = VersionedTable(spark, f"{state}/result")
     stream = stream_table(spark, root, "charges", max_files_per_trigger)
-    run_available(daily_totals(stream), state, "complete", replace_all(sink))
-    return read_result(spark, sink, "vstdate date, lines long, billed decimal(38,3)")
+    run_available(daily_totals(stream), state, "update", keep_changes(f"{state}/changes"))
+    return latest(read_changes(spark, f"{state}/changes", "vstdate date, lines long, billed decimal(38,3)"), "vstdate")
 
 
 def late_entry_counts(charges: DataFrame, late_days: int = 3) -> DataFrame:
@@ -46,7 +45,6 @@ def late_entry_counts(charges: DataFrame, late_days: int = 3) -> DataFrame:
 def late_charge_monitor_stream(spark: SparkSession, root: str, state_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     state = state_folder(spark, "late_charge_monitor", state_dir)
-    sink = VersionedTable(spark, f"{state}/result")
     stream = stream_table(spark, root, "charges", max_files_per_trigger)
-    run_available(late_entry_counts(stream), state, "complete", replace_all(sink))
-    return read_result(spark, sink, "vstdate date, on_time long, late long")
+    run_available(late_entry_counts(stream), state, "update", keep_changes(f"{state}/changes"))
+    return latest(read_changes(spark, f"{state}/changes", "vstdate date, on_time long, late long"), "vstdate")

@@ -1,15 +1,17 @@
-"""Stream sources, run helpers and upserted sinks shared by the streaming jobs."""
+"""Stream sources, run helpers and stored changes shared by the streaming jobs."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from visitlake.schemas import SOURCE_SCHEMAS
 from visitlake.sources.state import shared_folder
-from visitlake.sources.tables import table_path
-from visitlake.sources.versioned import VersionedTable
+from visitlake.sources.tables import stored_bytes, table_path
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -45,21 +47,27 @@ def run_available(stream: DataFrame, state_dir: str, mode: str,
     q.awaitTermination()
 
 
-def replace_all(sink: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """Batch writer for complete-mode aggregates: each batch is a new version."""
+def keep_changes(folder: str, by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """Batch writer that keeps each batch's rows, in folders by the columns ``by``. A batch that is
+    repeated after a stop is written again beside its first attempt, and ``read_changes`` takes the last."""
     def write(df: DataFrame, batch_id: int) -> None:
-        sink.commit(df)
+        df.write.partitionBy(by or []).parquet(f"{folder}/batch={batch_id}/attempt={time.time_ns()}")
     return write
 
 
-def keep_changes(folder: str) -> Callable[[DataFrame, int], None]:
-    """Batch writer for update-mode aggregates: each batch's changed rows get their own
-    folder, which the same batch replaces when it is repeated after a stop."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-    return write
+def read_changes(spark: SparkSession, folder: str, schema: str | StructType, only: Column | None = None) -> DataFrame:
+    """The rows that ``keep_changes`` has written, with their ``batch``; only those of some batches or ``by`` folders if given."""
+    own = spark.createDataFrame([], schema).schema
+    whole = StructType([*own.fields, StructField("batch", LongType()), StructField("attempt", LongType())])
+    if stored_bytes(spark, folder) is None:
+        return spark.createDataFrame([], whole).drop("attempt")
+    rows = spark.read.schema(whole).parquet(folder)
+    rows = rows if only is None else rows.where(only)
+    last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch", "attempt"], "left_semi").select(*own.names, "batch")
 
 
-def read_result(spark: SparkSession, sink: VersionedTable, empty_schema: str) -> DataFrame:
-    out = sink.read()
-    return out if out is not None else spark.createDataFrame([], empty_schema)
+def latest(changes: DataFrame, key: str) -> DataFrame:
+    """The row of the last batch for each value of ``key``."""
+    newest = Window.partitionBy(key).orderBy(F.col("batch").desc())
+    return changes.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions.codes import is_diabetes, normalize_code
-from visitlake.sources.tables import read_table, stored_bytes
-from visitlake.streaming.common import keep_changes, run_available, state_folder, stream_table
+from visitlake.sources.tables import read_table
+from visitlake.streaming.common import keep_changes, read_changes, run_available, state_folder, stream_table
 
 
 def first_diabetes(diagnoses: DataFrame, visits: DataFrame) -> DataFrame:
@@ -31,9 +31,6 @@ def diagnosis_stream_first_dm(spark: SparkSession, root: str, state_dir: str | N
     stream = stream_table(spark, root, "diagnoses", max_files_per_trigger)
     run_available(first_diabetes(stream, read_table(spark, root, "visits")), state, "update",
                   keep_changes(f"{state}/changes"))
-    schema = "hn string, first_dm_date date, first_vn string"
-    if stored_bytes(spark, f"{state}/changes") is None:
-        return spark.createDataFrame([], schema)
-    first = spark.read.schema(schema).parquet(f"{state}/changes").groupBy("hn").agg(
+    first = read_changes(spark, f"{state}/changes", "hn string, first_dm_date date, first_vn string").groupBy("hn").agg(
         F.min(F.struct("first_dm_date", "first_vn")).alias("_first"))
     return first.select("hn", "_first.*")

@@ -1,12 +1,11 @@
 """The visit export kept current while visits and their child rows stream in.
 
 The five growing tables arrive as one unioned stream of (table, vn, row as
-JSON). Each micro-batch adds its rows to landing tables (one folder per batch,
-so a repeated batch replaces itself, and by month of the visit number), then
-recomputes the export rows of just the visits it touched with the same plan as
-the batch export, from the landed rows of their months and the catalogue tables.
-The result is kept in parts by month, of which a batch rewrites those it touched:
-a visit's row is revised whenever a child row arrives after it.
+JSON). Each micro-batch adds its rows to landing tables, by month of the visit
+number, then recomputes the export rows of just the visits it touched with the
+same plan as the batch export, from the landed rows of their months and the
+catalogue tables. Only these rows are written, and a visit's last one is current:
+it is revised whenever a child row arrives after it.
 """
 
 from __future__ import annotations
@@ -18,9 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from visitlake.params import MONITORING_RUN, RunParams
 from visitlake.plans.export import visit_export
 from visitlake.schemas import EXPORT_SCHEMA, SOURCE_SCHEMAS
-from visitlake.sources.parts import PartTable
 from visitlake.sources.tables import Sources
-from visitlake.streaming.common import run_available, state_folder, stream_table
+from visitlake.streaming.common import keep_changes, latest, read_changes, run_available, state_folder, stream_table
 
 STREAMED = ("visits", "diagnoses", "charges", "dental_events", "operations")
 
@@ -38,26 +36,25 @@ def _month(vn: str) -> F.Column:
 def _landed(spark: SparkSession, landing: str, name: str, touched: DataFrame, months: list[str]) -> DataFrame:
     """The landed rows of the touched visits; only their months are read."""
     schema = StructType([*SOURCE_SCHEMAS[name].fields, StructField("_month", StringType())])
-    rows = spark.read.schema(schema).parquet(f"{landing}/{name}").where(F.col("_month").isin(months))
+    rows = read_changes(spark, f"{landing}/{name}", schema, F.col("_month").isin(months))
     return rows.select(*SOURCE_SCHEMAS[name].names).join(touched, F.col("vn") == F.col("_touched"), "left_semi")
 
 
-def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landing: str, result: PartTable):
-    catalogue = Sources(spark, root)
+def export_batch_writer(spark: SparkSession, root: str, params: RunParams, state: str):
+    catalogue, landing = Sources(spark, root), f"{state}/landing"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name in STREAMED:
             rows = batch.where(F.col("table_name") == name).select(
                 F.from_json("row", SOURCE_SCHEMAS[name]).alias("r")).select("r.*").withColumn("_month", _month("vn"))
-            rows.write.mode("overwrite").partitionBy("_month").parquet(f"{landing}/{name}/batch={batch_id}")
+            keep_changes(f"{landing}/{name}", ["_month"])(rows, batch_id)
         touched = batch.where(F.col("vn").isNotNull()).select(F.col("vn").alias("_touched")).distinct()
         months = [r.m for r in touched.select(_month("_touched").alias("m")).distinct().collect()]
         fresh = visit_export(catalogue.replace(**{
             name: _landed(spark, landing, name, touched, months) for name in STREAMED}), params)
-        parts = result.parts_of(touched.select(F.col("_touched").alias("hdc_date")))
-        kept = result.read(parts).join(touched, F.col("hdc_date") == F.col("_touched"), "left_anti")
-        result.replace(parts, kept.unionByName(fresh))
+        # A touched visit that is not, or no longer, in the export gets a row without values.
+        keep_changes(f"{state}/changes")(touched.join(fresh, F.col("hdc_date") == F.col("_touched"), "left"), batch_id)
         batch.unpersist()
 
     return write
@@ -66,10 +63,10 @@ def export_batch_writer(spark: SparkSession, root: str, params: RunParams, landi
 def visit_export_stream(spark: SparkSession, root: str, params: RunParams = MONITORING_RUN,
                         state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     state = state_folder(spark, "visit_export", state_dir)
-    result = PartTable(spark, f"{state}/result", EXPORT_SCHEMA, _month("hdc_date"))
     streams = [_tagged(stream_table(spark, root, n, max_files_per_trigger), n) for n in STREAMED]
     unioned = streams[0]
     for s in streams[1:]:
         unioned = unioned.unionByName(s)
-    run_available(unioned, state, "append", export_batch_writer(spark, root, params, f"{state}/landing", result))
-    return result.read()
+    run_available(unioned, state, "append", export_batch_writer(spark, root, params, state))
+    changes = read_changes(spark, f"{state}/changes", StructType([StructField("_touched", StringType()), *EXPORT_SCHEMA.fields]))
+    return latest(changes, "_touched").where("hdc_date IS NOT NULL").drop("_touched")

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from visitlake.params import DATA_SPAN
 from visitlake.plans.charges import drug_catalogue
-from visitlake.sources.tables import Sources, stored_bytes
-from visitlake.streaming.common import keep_changes, run_available, state_folder, stream_table
+from visitlake.sources.tables import Sources
+from visitlake.streaming.common import keep_changes, read_changes, run_available, state_folder, stream_table
 
 #: Weeks that a week's visits are compared with.
 WEEKS_BEFORE = 4
@@ -53,7 +53,7 @@ def weekly_alerts(visits: DataFrame, late: DataFrame, compare_from: dt.date) ->
 
 
 def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.createDataFrame([], ROWS) if stored_bytes(spark, folder) is None else spark.read.schema(ROWS).parquet(folder).select("week_start", "icode", "vn")
+    return read_changes(spark, folder, ROWS).select("week_start", "icode", "vn")
 
 
 def drug_surge_alerts_live(spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None,
@@ -73,7 +73,7 @@ def drug_surge_alerts_live(spark: SparkSession, root: str, state_dir: str | None
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         keep_changes(f"{state}/visits")(batch.drop("closes"), batch_id)
-        written = spark.read.schema(ROWS).parquet(f"{state}/visits/batch={batch_id}")
+        written = read_changes(spark, f"{state}/visits", ROWS, F.col("batch") == batch_id)
         first = written.agg(F.min("week_start")).first()[0]
         if first:
             recent = stored_rows(spark, f"{state}/visits").where(F.col("week_start") >= first - dt.timedelta(weeks=WEEKS_BEFORE))
