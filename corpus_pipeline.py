@@ -13,6 +13,7 @@ read again, and takes the session, those documents and the data folder:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitlake.llm import decontamination, mixing, near_duplicates, quality_classifier, secrets
 from visitlake.llm.jobs import read
@@ -24,8 +25,8 @@ LEAST_QUALITY = 0.3
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     machine = quality_classifier.fit(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    scored = quality_classifier.score(docs, machine, "_quality")
-    return scored.where(scored["_quality"] >= LEAST_QUALITY).drop("_quality")
+    column = "_quality" + "_" * max(map(len, docs.columns))  # longer than any column that the documents have
+    return quality_classifier.score(docs, machine, column).where(F.col(column) >= LEAST_QUALITY).drop(column)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
