@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -128,6 +129,18 @@ def test_tokens_are_those_of_merging(ranks):
     assert [encoder(t) for t in texts] == [library.encode_ordinary(t) for t in texts]
 
 
+def test_remembered_words_take_little_memory(ranks):
+    encoder, draw = byte_pairs.Encoder(ranks), random.Random(3)
+    encoder("warm up")
+    words = {"".join(draw.choices("abcdefghij", k=12)) for _ in range(20000)}
+    text = " ".join(words)
+    tracemalloc.start()
+    encoder(text)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 250 * len(words)
+
+
 def test_tokens_of_a_table_read_back(spark, ranks):
     docs = spark.createDataFrame(rows(50), SCHEMA)
     encoded = byte_pairs.encode_texts(docs, ranks)
