@@ -11,6 +11,7 @@ from visitlake import jobs
 from visitlake.plans import export
 from visitlake.sources.tables import Sources, read_table
 from visitlake.streaming import charges as stream_charges
+from visitlake.streaming import common
 from visitlake.streaming import diagnoses as stream_diagnoses
 from visitlake.streaming import export as stream_export
 
@@ -84,3 +85,17 @@ def test_export_stream_equals_batch_export_after_a_stop(spark, tmp_path):
     want = export.visit_export(Sources(spark, data_dir("sf0.001")), jobs.MONITORING_RUN)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def test_changes_of_one_batch_are_read_by_many_tasks(spark, tmp_path):
+    folder, limit = str(tmp_path / "changes"), "spark.sql.autoBroadcastJoinThreshold"
+    for _ in range(2):  # the second time as if repeated after a stop
+        common.keep_changes(folder)(spark.range(800).repartition(8), 0)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if there were too many rows to broadcast
+    try:
+        tasks = common.read_changes(spark, folder, "id long").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sum(r["count"] for r in tasks) == 800
+    assert max(r["count"] for r in tasks) < 800

@@ -63,7 +63,8 @@ def read_changes(spark: SparkSession, folder: str, schema: str | StructType, onl
         return spark.createDataFrame([], whole).drop("attempt")
     rows = spark.read.schema(whole).parquet(folder)
     rows = rows if only is None else rows.where(only)
-    last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    # One row a batch. A shuffled join would bring all rows of a batch to one task.
+    last = F.broadcast(rows.groupBy("batch").agg(F.max("attempt").alias("attempt")))
     return rows.join(last, ["batch", "attempt"], "left_semi").select(*own.names, "batch")
 
 
