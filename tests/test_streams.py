@@ -99,3 +99,9 @@ def test_changes_of_one_batch_are_read_by_many_tasks(spark, tmp_path):
         spark.conf.set(limit, before)
     assert sum(r["count"] for r in tasks) == 800
     assert max(r["count"] for r in tasks) < 800
+
+
+def test_export_stream_adapts_its_tasks_to_the_rows(spark, tmp_path):
+    stream_export.visit_export_stream(spark, data_dir("sf0.001"), state_dir=str(tmp_path))
+    # A small batch's rows come together in one task.
+    assert len(list((tmp_path / "changes").rglob("*.parquet"))) == 1
