@@ -130,3 +130,12 @@ def test_a_merge_adds_only_to_the_folders_it_touches(spark, tmp_path):
     assert now() == want
     merge(("680701c", "07801", 6, "corrected"))
     assert now() == want | {("680701c", "07801"): "corrected"}
+
+
+def test_a_merge_moves_no_rows_between_tasks(spark, tmp_path):
+    df = spark.range(100).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in TYPED_EXPORT_SCHEMA)).withColumn("hdc_date", F.lit("680701a"))
+    spark.sparkContext.setJobGroup("merge", "one merge")
+    delivery.upsert(spark, str(tmp_path / "table"), df)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    assert [len(status.getJobInfo(job).stageIds) for job in status.getJobIdsForGroup("merge")] == [1]

@@ -103,11 +103,12 @@ def upsert(spark: SparkSession, path: str, delivery: DataFrame) -> DataFrame:
     The rows are added to the folders of their facility and month (visit numbers
     begin with year and month), and older rows of a visit give way when the table
     is read. So no stored file changes, a merge that was stopped can be repeated,
-    and merging the same delivery again changes nothing.
+    and merging the same delivery again changes nothing. Each task writes the rows
+    that it read, so that they move only once, when the table is read.
     """
     folders = {"_facility": F.col("hospcode"), "_month": F.substring("hdc_date", 1, 4)}
     rows = delivery.select(*EXPORT_COLUMNS).withColumns({"_merged": F.current_timestamp(), **folders})
-    rows.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(path)
+    rows.write.mode("append").partitionBy(*folders).parquet(path)
     return consolidated_table(spark, path)
 
 
