@@ -105,3 +105,5 @@ def test_export_stream_adapts_its_tasks_to_the_rows(spark, tmp_path):
     stream_export.visit_export_stream(spark, data_dir("sf0.001"), state_dir=str(tmp_path))
     # A small batch's rows come together in one task.
     assert len(list((tmp_path / "changes").rglob("*.parquet"))) == 1
+    # Its five tables land in one write, so that the batch need not be kept.
+    assert len(list((tmp_path / "landing").rglob("attempt=*"))) == 1

@@ -47,7 +47,7 @@ def export_batch_writer(spark: SparkSession, root: str, params: RunParams, state
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keep_changes(landing, ["table_name", "_month"])(batch.withColumn("_month", _month("vn")), batch_id)
-        # Read back, as plans over the batch itself can't adapt to a very busy patient.
+        # Read back, as using the batch again would read its source again.
         new = read_changes(spark, landing, LANDED, F.col("batch") == batch_id)
         touched = new.where(F.col("vn").isNotNull()).select(F.col("vn").alias("_touched")).distinct()
         months = [r.m for r in touched.select(_month("_touched").alias("m")).distinct().collect()]
